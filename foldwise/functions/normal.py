@@ -38,25 +38,27 @@ def polynomial(coefficients: Sequence[float], x: str) -> str:
     return result
 
 
-def _rational(coefficients: tuple[Sequence[float], Sequence[float]], x: str) -> str:
-    numerator, denominator = coefficients
-    return f"{polynomial(numerator, f'({x})')} / {polynomial(denominator, f'({x})')}"
-
-
 def normal_density(z: str) -> str:
     """The density at `z`."""
     return f"(exp(-({z}) * ({z}) / 2) / {number(math.sqrt(math.tau))})"
 
 
-def normal_quantile(p: str) -> str:
-    """The value below which lies the share `p`, for 0 < p < 1, to about 15 digits."""
-    offset = f"({p} - 0.5D)"
+def quantile_argument(p: str) -> str:
+    """The first half of `normal_quantile`, to be computed as a column of its own.
+
+    The polynomials use it 42 times; spelled out there it would make the generated code too long
+    for the JVM to compile.
+    """
     depth = f"sqrt(-ln(least({p}, 1 - {p})))"
-    return f"""CASE
-        WHEN abs({offset}) <= 0.425D
-            THEN {offset} * {_rational(_CENTRE, f"0.180625D - {offset} * {offset}")}
-        WHEN {depth} <= 5 THEN sign({offset}) * {_rational(_SHOULDER, f"{depth} - 1.6D")}
-        ELSE sign({offset}) * {_rational(_TAIL, f"{depth} - 5")} END"""
+    return f"""coalesce(CASE WHEN {_in_centre(p)} THEN 0.180625D - pow({p} - 0.5D, 2)
+        WHEN {_in_shoulder(p)} THEN {depth} - 1.6D ELSE {depth} - 5 END, 0D)"""
+
+
+def normal_quantile(p: str, argument: str) -> str:
+    """The value below which lies the share `p`, for 0 < p < 1, to about 15 digits."""
+    return f"""CASE WHEN {_in_centre(p)} THEN ({p} - 0.5D) * {_rational(_CENTRE, argument)}
+        WHEN {_in_shoulder(p)} THEN sign({p} - 0.5D) * {_rational(_SHOULDER, argument)}
+        ELSE sign({p} - 0.5D) * {_rational(_TAIL, argument)} END"""
 
 
 def normal_upper_tail(z: str) -> str:
@@ -66,3 +68,16 @@ def normal_upper_tail(z: str) -> str:
     fraction = f"aggregate({terms}, {z}, (rest, k) -> {z} + k / rest)"
     return f"""IF(abs({z}) < 3, 0.5D - {normal_density(z)} * {z} * {series},
         IF({z} < 0, 1, 0) + {normal_density(z)} / {fraction})"""
+
+
+def _in_centre(p: str) -> str:
+    return f"abs({p} - 0.5D) <= 0.425D"
+
+
+def _in_shoulder(p: str) -> str:
+    return f"least({p}, 1 - {p}) >= exp(-25)"
+
+
+def _rational(coefficients: tuple[Sequence[float], Sequence[float]], x: str) -> str:
+    numerator, denominator = coefficients
+    return f"{polynomial(numerator, x)} / {polynomial(denominator, x)}"

@@ -25,7 +25,7 @@ from foldwise.runtime import core_count, materialize
 WAVE_BYTES = 24 << 20
 FAN_IN = 32
 
-_BLOCKS_PER_PARTITION = 32
+_ROWS_PER_PARTITION = 1_000_000
 _PACKED = "block binary"
 _PARTIALS = "source int, key string, payload binary"
 
@@ -67,6 +67,7 @@ class Blocks:
         cls,
         rows: DataFrame,
         shards: int,
+        block_rows: int,
         features: Sequence[str],
         columns: Sequence[str],
         dtype: type = np.float32,
@@ -75,11 +76,11 @@ class Blocks:
     ) -> Self:
         """Pack rows by their `shard`, a number below `shards`, each in the order of `row_id`.
 
-        `prepare` may change each block before it is stored.
+        A shard holds up to about `block_rows`. `prepare` may change a block before it is stored.
         """
         copies = shards * lanes
-        spread = max(core_count(rows.sparkSession), math.ceil(copies / _BLOCKS_PER_PARTITION))
-        partitions = min(copies, spread)
+        by_size = math.ceil(copies * block_rows / _ROWS_PER_PARTITION)
+        partitions = min(copies, max(core_count(rows.sparkSession), by_size))
 
         def to_block(table: pa.Table) -> pa.Table:
             table = table.sort_by("row_id")

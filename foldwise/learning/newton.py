@@ -16,6 +16,8 @@ _SUFFICIENT_DECREASE = 1e-4
 _NOISE = 1e-13
 _LONGEST_STEP = 10.0
 _MAX_SWEEPS = 200
+_SURE_LOGIT = 100.0
+_CACHED_VALUES = 24_576
 
 
 def with_intercept(features: np.ndarray) -> np.ndarray:
@@ -23,20 +25,32 @@ def with_intercept(features: np.ndarray) -> np.ndarray:
     return np.vstack([features, np.ones(features.shape[1])])
 
 
+def row_chunks(rows: int, models: int = 1) -> list[slice]:
+    """Ranges of rows few enough for the arithmetic of so many models to stay in the CPU cache."""
+    size = max(64, _CACHED_VALUES // (models + 8))
+    return [slice(start, start + size) for start in range(0, rows, size)]
+
+
 def logistic_terms(
     inputs: np.ndarray, logits: np.ndarray, targets: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """The weighted cross-entropy of `logits`, its gradient and its Hessian in one matrix.
+    """Per model, a row of `logits`, the weighted cross-entropy and its derivatives in one matrix.
 
-    The Hessian fills the top left, the gradient the last row and the loss the last corner.
+    The Hessian fills the top left, the gradient the last row and the loss the last corner. The
+    top right corner holds the duality gap of the hinge loss that this loss is a smoothing of.
     """
-    odds = np.exp(-np.abs(logits))
+    distances = np.abs(logits)
+    odds = np.exp(-np.minimum(distances, _SURE_LOGIT))
     doubt = odds / (1 + odds)
-    chances = 0.5 + np.copysign(0.5 - doubt, logits)
-    terms = np.zeros((len(inputs) + 1,) * 2)
-    terms[:-1, :-1] = (inputs * (weights * doubt * (1 - doubt))) @ inputs.T
-    terms[-1, :-1] = inputs @ (weights * (chances - targets))
-    terms[-1, -1] = weights @ (np.log1p(odds) + (np.maximum(logits, 0) - targets * logits))
+    weighted_doubt = weights * doubt
+    losses = np.log1p(odds) + ((logits + distances) / 2 - targets * logits)
+    errors = np.copysign(0.5 - doubt, logits) + (0.5 - targets)
+
+    terms = np.zeros((len(logits), len(inputs) + 1, len(inputs) + 1))
+    terms[:, :-1, :-1] = _hessians(inputs, weighted_doubt * (1 - doubt))
+    terms[:, -1, :-1] = (weights * errors) @ inputs.T
+    terms[:, -1, -1] = np.vecdot(weights, losses)
+    terms[:, 0, -1] = np.vecdot(weighted_doubt, distances)
     return terms
 
 
@@ -81,6 +95,17 @@ def minimize(
     raise ArithmeticError(f"{is_open.sum()} fits did not converge in {MAX_PASSES} passes")
 
 
+def _hessians(inputs: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+    """With many models it pays to multiply every two inputs once for all of them."""
+    if 2 * len(curvatures) <= len(inputs):
+        return np.stack([(inputs * curvature) @ inputs.T for curvature in curvatures])
+    rows, columns = np.triu_indices(len(inputs))
+    products = np.concatenate([inputs[at] * inputs[at:] for at in range(len(inputs))])
+    hessians = np.empty((len(curvatures), len(inputs), len(inputs)))
+    hessians[:, rows, columns] = hessians[:, columns, rows] = curvatures @ products.T
+    return hessians
+
+
 def _newton_step(
     terms: np.ndarray, point: np.ndarray, l1: np.ndarray, l2: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

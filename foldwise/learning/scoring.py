@@ -1,7 +1,7 @@
 """Apply fitted models to tables. Scoring is row-local: no join, no shuffle.
 
-Linear models become SQL expressions; trees and networks run on Arrow batches. A row that lacks
-a feature gets null.
+Linear models become SQL expressions; trees and networks run on Arrow batches. A row with a null,
+NaN or infinite feature gets null.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -12,51 +12,64 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwise.functions.classification import class_of_score
-from foldwise.functions.columns import array, number
+from foldwise.functions.columns import array, finite_or_null, number, quoted
 from foldwise.learning.models import SVM, Model
 from foldwise.runtime import broadcast_bytes, new_folder
 
 OUTPUT_SCHEMA = "margin double, score double, prediction int"
-_MODELS_PER_PASS = 32
+_MODELS_PER_PASS = 64
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
-    """Add the model's `margin`, its `score` (the probability of class 1) and its `prediction`."""
+    """Add the model's `margin`, its `score` (the probability of class 1) and its `prediction`.
+
+    A support vector machine's class follows its margin, even where its score disagrees.
+    """
     return score_by_choice(rows, [model], "0")
 
 
 def score_by_choice(rows: DataFrame, models: Sequence[Model], choice: str) -> DataFrame:
-    """Like `score`, each row by the model at the position that the SQL `choice` gives."""
-    for model in models:
-        model.scaler.require_features(rows)
-    link = F.expr(f"{array(map(_link, models))}[{choice}]")
-    return _finish(rows.withColumns({"margin": _margin(models, choice), "_link": link}))
+    """Like `score`, each row by the model at the position that the SQL `choice` gives.
+
+    The models must take the same features, in any order.
+    """
+    features = models[0].scaler.features
+    models[0].scaler.require_features(rows)
+    if any(set(model.scaler.features) != set(features) for model in models):
+        raise ValueError("models that score together must take the same features")
+    if all(model.is_linear for model in models):
+        margins = _with_linear_margin(rows, models, choice, features)
+    else:
+        margins = rows.withColumn("margin", _arrow_margin(models, choice, features))
+    links = array(
+        f"struct({number(slope)} AS slope, {number(offset)} AS offset, {kind == SVM} AS by_sign)"
+        for kind, (slope, offset) in ((model.kind, model.sigmoid) for model in models)
+    )
+    predicted = f"IF(_link.by_sign, int(margin > 0), {class_of_score('score')})"
+    return (
+        margins.withColumn("_link", F.expr(f"{links}[{choice}]"))
+        .withColumn("score", F.expr("1 / (1 + exp(_link.slope * margin + _link.offset))"))
+        .withColumn("prediction", F.expr(predicted))
+        .drop("_link")
+    )
 
 
 def score_with_each(rows: DataFrame, models: Mapping[int, Model], keep: Sequence[str]) -> DataFrame:
-    """Score every row with every model in one scan; one output row per `model_id` and row."""
+    """Score every row with every model in one scan; one output row per row and `model_id`."""
     if not models:
         blank = f"inline(CAST(array() AS array<struct<model_id bigint, {OUTPUT_SCHEMA}>>))"
         return rows.select(*keep, F.expr(blank))
-    outputs = []
-    for model_id, model in models.items():
-        model.scaler.require_features(rows)
-        outputs.append(
-            F.struct(
-                F.expr(f"{model_id}L AS model_id"),
-                _margin([model], "0").alias("margin"),
-                F.expr(f"{_link(model)} AS _link"),
-            )
-        )
-    scored = rows.select(*keep, F.array(*outputs).alias("_outputs"))
-    return _finish(scored.select(*keep, F.inline("_outputs")))
+    ids = array(f"{model_id}L" for model_id in models)
+    repeated = rows.selectExpr("*", f"posexplode({ids}) AS (_choice, model_id)")
+    scored = score_by_choice(repeated, list(models.values()), "_choice")
+    return scored.select(*keep, "model_id", "margin", "score", "prediction")
 
 
 def score_with_table(rows: DataFrame, model_table: DataFrame, keep: Sequence[str]) -> DataFrame:
     """`score_with_each` for all rows of a model table, however many and large they are.
 
     Models are fetched in batches within the broadcast limit. If there are several, each but the
-    last has its scores written to the shared folder before the next one is fetched.
+    last has its scores written to the shared folder before the next one is used.
     """
     spark = rows.sparkSession
     sized = model_table.withColumn("_bytes", F.octet_length(F.to_json(F.struct("*"))))
@@ -66,7 +79,7 @@ def score_with_table(rows: DataFrame, model_table: DataFrame, keep: Sequence[str
         spilled = spilled or new_folder(spark)
         scored.write.mode("append").parquet(spilled)
         scored = score_with_each(rows, batch, keep)
-    return scored.unionByName(spark.read.schema(scored.schema).parquet(spilled)) if spilled else scored
+    return scored.union(spark.read.schema(scored.schema).parquet(spilled)) if spilled else scored
 
 
 def _batches(sized_rows: Iterable[Row], limit: int) -> Iterator[dict[int, Model]]:
@@ -80,36 +93,32 @@ def _batches(sized_rows: Iterable[Row], limit: int) -> Iterator[dict[int, Model]
     yield batch
 
 
-def _link(model: Model) -> str:
-    slope, offset = map(number, model.sigmoid)
-    return f"struct({slope} AS slope, {offset} AS offset, {model.kind == SVM} AS by_sign)"
+def _with_linear_margin(
+    rows: DataFrame, models: Sequence[Model], choice: str, features: Sequence[str]
+) -> DataFrame:
+    """Look the chosen model's numbers up, so that the generated code is that of a single model."""
 
+    def numbers(model: Model) -> str:
+        terms = {
+            name: f"struct({number(weight)} AS w, {number(mean)} AS mean, {number(scale)} AS scale)"
+            for weight, (name, _, mean, scale) in zip(model.weights, model.scaler.scales, strict=True)
+        }
+        fields = ", ".join(f"{terms[name]} AS x{at}" for at, name in enumerate(features))
+        return f"struct({number(model.intercept)} AS intercept, {fields})"
 
-def _finish(rows: DataFrame) -> DataFrame:
-    """A support vector machine's class follows its margin, even where its score disagrees."""
-    predicted = f"IF(_link.by_sign, int(margin > 0), {class_of_score('score')})"
-    return (
-        rows.withColumn("score", F.expr("1 / (1 + exp(_link.slope * margin + _link.offset))"))
-        .withColumn("prediction", F.expr(predicted))
-        .drop("_link")
+    products = " + ".join(
+        f"_model.x{at}.w * (({quoted(name)} - _model.x{at}.mean) / _model.x{at}.scale)"
+        for at, name in enumerate(features)
     )
-
-
-def _linear_margin(model: Model) -> str:
-    terms = (
-        f"{number(weight)} * {scale.standardized()}"
-        for weight, scale in zip(model.weights, model.scaler.scales, strict=True)
+    return (
+        rows.withColumn("_model", F.expr(f"{array(map(numbers, models))}[{choice}]"))
+        .withColumn("margin", F.expr(f"_model.intercept + ({products})"))
+        .withColumn("margin", F.expr(finite_or_null("margin")))
+        .drop("_model")
     )
-    return f"{number(model.intercept)} + ({' + '.join(terms)})"
-
-
-def _margin(models: Sequence[Model], choice: str) -> Column:
-    if all(model.is_linear for model in models):
-        cases = " ".join(f"WHEN {at} THEN {_linear_margin(model)}" for at, model in enumerate(models))
-        return F.expr(f"CASE {choice} {cases} END")
 
-    features = sorted({name for model in models for name in model.scaler.features})
 
+def _arrow_margin(models: Sequence[Model], choice: str, features: Sequence[str]) -> Column:
     @F.arrow_udf("double")
     def margin(choices: pa.Array, *columns: pa.Array) -> pa.Array:
         values = np.stack([column.to_numpy(zero_copy_only=False) for column in columns])
@@ -124,4 +133,4 @@ def _margin(models: Sequence[Model], choice: str) -> Column:
             margins[chosen] = model.margins(np.stack(inputs))
         return pa.array(margins, from_pandas=True)
 
-    return margin(F.expr(choice), *features)
+    return margin(F.expr(choice), *map(quoted, features))

@@ -111,8 +111,10 @@ class TrainingSet:
             f"{seeded_choice(shards, self.seed, 'shard', 'row_id')} AS shard",
             *map(quoted, self.scaler.features),
         )
-        features, columns = self.scaler.features, ["label", "fold", "inner_fold"]
-        return Blocks.pack(sharded, shards, features, columns, lanes=lanes, prepare=prepare)
+        columns = ["label", "fold", "inner_fold"]
+        return Blocks.pack(
+            sharded, shards, block_rows, self.scaler.features, columns, lanes=lanes, prepare=prepare
+        )
 
     def predict(self, model: Model) -> DataFrame:
         """`row_id`, `label` and `fold` with a model's `margin`, `score` and `prediction`."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.classification import CONFUSION_RATES, cross_entropy
 from foldwise.functions.columns import array, number
-from foldwise.operators.ordering import GroupOrder
+from foldwise.operators.ordering import Ordered, order_groups, unite
 from foldwise.runtime import materialize
 
 METRICS = ("accuracy", "precision", "recall", "f1_score", "roc_auc")
@@ -21,36 +21,46 @@ METRICS = ("accuracy", "precision", "recall", "f1_score", "roc_auc")
 # The cells of a confusion matrix, as (label, prediction).
 _CELLS = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
 
-# Over `ScoreCounts.ranked`: how often a positive outscores one of the row's negatives.
+# Over ranked scores: how often a positive outscores one of the row's negatives.
 PAIRS_WON = "negatives * (positives_before + positives / 2)"
 
 
 @dataclass(frozen=True)
-class ScoreCounts:
-    """Predictions reduced to the confusion cells of each group's distinct scores.
+class RankedScores:
+    """Predictions reduced to each group's distinct scores, so that ties collapse before any sort.
 
-    Everything that ranks scores starts from here, so ties collapse before any sort.
+    A row of `table` has the score's confusion cells, and its `positives` and `negatives` with
+    their totals in the group and at higher scores.
     """
 
+    by: Sequence[str]
     table: DataFrame
-    order: GroupOrder
 
     @classmethod
-    def of(cls, predictions: DataFrame, by: Sequence[str] = (), identity: Sequence[str] = ()) -> Self:
-        """Count the predictions; rows of a group that agree in `identity` count once."""
-        order = GroupOrder.plan(predictions, by, ["score"], descending=True)
-        rows = drop_copies(order.gather(predictions), by, identity)
-        return cls(confusion_counts(rows, [*by, "score"]), order)
+    def of(
+        cls,
+        predictions: DataFrame,
+        by: Sequence[str] = (),
+        identity: Sequence[str] = (),
+        for_curves: bool = False,
+    ) -> Self:
+        """Rank the predictions; rows of a group that agree in `identity` count once.
+
+        `for_curves` adds what `roc_curve` needs, in the same shuffle.
+        """
+
+        def condense(rows: DataFrame) -> DataFrame:
+            cells = confusion_counts(drop_copies(rows, by, identity), [*by, "score"])
+            return cells.selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
+
+        parts = order_groups(predictions, by, ["score"], descending=True, condense=condense)
+        ranked = (part.running_totals("positives", "negatives") for part in parts)
+        return cls(by, unite(map(_mark_corners, ranked) if for_curves else ranked))
 
     def materialized(self) -> Self:
-        """Compute the counts once, ahead of several reports."""
+        """Compute the ranking once, ahead of several reports."""
         return replace(self, table=materialize(self.table))
 
-    def ranked(self) -> DataFrame:
-        """Per score, its `positives` and `negatives`, with their totals and those scoring more."""
-        classes = self.table.selectExpr("*", "tp + fn AS positives", "fp + tn AS negatives")
-        return self.order.running_totals(classes, "positives", "negatives")
-
 
 def drop_copies(predictions: DataFrame, by: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """One row per group and `identity`; without an identity every row is its own."""
@@ -78,19 +88,15 @@ def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.groupBy(*by).agg(F.expr(cells).alias("cells")).select(*by, F.inline("cells"))
 
 
-def metrics(counts: ScoreCounts) -> DataFrame:
+def metrics(scores: RankedScores) -> DataFrame:
     """Per group: `n`, `positives`, the confusion cells and METRICS.
 
     `roc_auc` is the chance that a positive outscores a negative, ties counting half, and null
     if the group has only one class.
     """
-    totals = (
-        counts.ranked()
-        .groupBy(*counts.order.by)
-        .agg(
-            *(F.expr(f"coalesce(sum({cell}), 0) AS {cell}") for cell in _CELLS),
-            F.expr(f"sum({PAIRS_WON}) AS pairs_won"),
-        )
+    totals = scores.table.groupBy(*scores.by).agg(
+        *(F.expr(f"coalesce(sum({cell}), 0) AS {cell}") for cell in _CELLS),
+        F.expr(f"sum({PAIRS_WON}) AS pairs_won"),
     )
     return totals.selectExpr(
         "* EXCEPT (pairs_won)",
@@ -101,26 +107,21 @@ def metrics(counts: ScoreCounts) -> DataFrame:
     )
 
 
-def roc_curve(counts: ScoreCounts) -> DataFrame:
+def roc_curve(scores: RankedScores) -> DataFrame:
     """Each two-class group's ROC curve from the origin on, with the `area` up to each point.
 
     A point is left out when the curve reaches and leaves it by the same step.
     """
-    order = counts.order
-    steps = counts.ranked().withColumn("step", F.struct("negatives", "positives"))
-    is_kept = "positives_before + negatives_before = 0 OR NOT step <=> step_next"
-    marked = order.with_next(steps, "step").withColumns(
-        {"kept": F.expr(f"int({is_kept})"), "won": F.expr(PAIRS_WON)}
-    )
+    if "kept" not in scores.table.columns:
+        raise ValueError("rank the scores with for_curves=True")
     origin = "struct(0L AS point_no, double(NULL) AS threshold, 0L AS fp, 0L AS tp, 0D AS won)"
     point = """struct(kept_before + 1 AS point_no, score AS threshold,
         negatives_before + negatives AS fp, positives_before + positives AS tp,
         won_before + won AS won)"""
     return (
-        order.running_totals(marked, "kept", "won")
-        .filter("kept = 1 AND positives_total > 0 AND negatives_total > 0")
+        scores.table.filter("kept = 1 AND positives_total > 0 AND negatives_total > 0")
         .select(
-            *order.by,
+            *scores.by,
             "positives_total",
             "negatives_total",
             F.inline(F.expr(f"IF(kept_before = 0, array({origin}, {point}), array({point}))")),
@@ -139,7 +140,7 @@ def curve_area(points: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Dat
     corners = points.select(
         *by, "point_no", F.struct(F.col(x).alias("x"), F.col(y).alias("y")).alias("corner")
     )
-    strips = GroupOrder.plan(corners, by, ["point_no"]).with_next(corners, "corner")
+    strips = unite(part.with_next("corner") for part in order_groups(corners, by, ["point_no"]))
     area = "coalesce(sum((corner_next.x - corner.x) * (corner_next.y + corner.y) / 2), 0D)"
     return strips.groupBy(*by).agg(F.expr(area).alias("area"))
 
@@ -149,7 +150,7 @@ def pooled_and_fold_metrics(
 ) -> DataFrame:
     """Per group and `metric`: its value over all rows, and its mean and range over the folds."""
     scoped = predictions.withColumn("fold", F.explode(F.array("fold", F.lit(None))))
-    per_scope = metrics(ScoreCounts.of(scoped, [*by, "fold"], identity))
+    per_scope = metrics(RankedScores.of(scoped, [*by, "fold"], identity))
     in_fold = "IF(fold IS NULL, NULL, value)"
     return (
         per_scope.unpivot([*by, "fold"], list(METRICS), "metric", "value")
@@ -202,8 +203,19 @@ def with_places(results: DataFrame, measure: str) -> DataFrame:
     """Add `place`: 1 plus the number of rows with a higher measure, so that ties share a place."""
     results = materialize(results)
     ties = results.groupBy(measure).agg(F.count("*").alias("rivals"))
-    order = GroupOrder.plan(results, (), [measure], descending=True)
-    places = order.running_totals(ties, "rivals").select(
+    [ordered] = order_groups(ties, (), [measure], descending=True)
+    places = ordered.running_totals("rivals").rows.select(
         measure, F.expr("int(rivals_before + 1) AS place")
     )
     return results.join(places, measure).select(*results.columns, "place")
+
+
+def _mark_corners(ranked: Ordered) -> Ordered:
+    """Add whether a score's point is `kept`, and running totals of those and of the pairs won."""
+    is_kept = "positives_before + negatives_before = 0 OR NOT step <=> step_next"
+    return (
+        ranked.select("*", "struct(negatives, positives) AS step")
+        .with_next("step")
+        .select("* EXCEPT (step, step_next)", f"int({is_kept}) AS kept", f"{PAIRS_WON} AS won")
+        .running_totals("kept", "won")
+    )

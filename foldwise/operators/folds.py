@@ -18,7 +18,7 @@ from foldwise.functions.columns import quoted, seeded_hash
 
 FOLDS = 5
 MAX_CLASSES = 16
-_BUCKET_BITS = 12
+_BUCKET_BITS = 11
 
 
 @dataclass(frozen=True)
@@ -47,16 +47,19 @@ class Folds:
 
 
 class _Sought(NamedTuple):
-    """The key that has `rank` smaller ones among a class's keys from `low` to `high`."""
+    """The key that has `rank` smaller ones among a class's `size` keys from `low` to `high`."""
 
     class_no: int
     low: int
     high: int
+    size: int
     rank: int
 
     @property
-    def span(self) -> tuple[int, int, int]:
-        return self.class_no, self.low, self.high
+    def span(self) -> tuple[int, int, int, int]:
+        """The keys to count next, and how many of their bits to drop to get few enough buckets."""
+        surplus = (self.high - self.low).bit_length() - _BUCKET_BITS
+        return self.class_no, self.low, self.high, max(surplus, 0) if self.size >> _BUCKET_BITS else 0
 
     @property
     def found(self) -> bool:
@@ -88,7 +91,7 @@ def plan_folds(
     for class_no, row in enumerate(classes):
         quotas = [len(range((fold - dealt) % count, row.n, count)) for fold in range(count)]
         ranks = [rank for rank in accumulate(quotas) if rank < row.n]
-        starts += [_Sought(class_no, row.low, row.high, rank) for rank in ranks]
+        starts += [_Sought(class_no, row.low, row.high, row.n, rank) for rank in ranks]
         sizes[row.label] = quotas
         dealt += row.n
 
@@ -142,29 +145,28 @@ def _by_class(label: str, choices: Mapping[Hashable, Column]) -> Column:
 
 
 def _narrow(keys: DataFrame, sought: Sequence[_Sought]) -> list[_Sought]:
-    """Count keys in 4,096 buckets of every open span, and shrink each span to its key's bucket."""
+    """Count keys in 2,048 buckets of every open span, and shrink each span to its key's bucket."""
     spans = sorted({item.span for item in sought if not item.found})
     cases = " ".join(
         f"WHEN class_no = {class_no} AND key BETWEEN {low}L AND {high}L THEN "
-        f"struct({span_no} AS span_no, "
-        f"shiftright(key, {max(0, (high - low).bit_length() - _BUCKET_BITS)}) AS bucket)"
-        for span_no, (class_no, low, high) in enumerate(spans)
+        f"struct({span_no} AS span_no, shiftright(key, {shift}) AS bucket)"
+        for span_no, (class_no, low, high, shift) in enumerate(spans)
     )
     histogram = (
         keys.selectExpr("key", f"CASE {cases} END AS cell")
-        .filter("cell IS NOT NULL")
         .groupBy("cell.span_no", "cell.bucket")
         .agg(F.min("key"), F.max("key"), F.count("*"))
     )
     buckets = defaultdict(list)
-    for span_no, _, low, high, size in sorted(histogram.collect()):
+    cells = (cell for cell in histogram.collect() if cell[0] is not None)
+    for span_no, _, low, high, size in sorted(cells):
         buckets[spans[span_no]].append((low, high, size))
 
     def shrunk(item: _Sought) -> _Sought:
         rank = item.rank
         for low, high, size in buckets[item.span]:
             if rank < size:
-                return _Sought(item.class_no, low, high, rank)
+                return _Sought(item.class_no, low, high, size, rank)
             rank -= size
         raise RuntimeError("the rows changed while their folds were being planned")
 

@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import array, finite_or_null, number, quoted, seeded_hash
-from foldwise.functions.normal import normal_quantile, normal_upper_tail, polynomial
+from foldwise.functions.normal import (
+    normal_quantile,
+    normal_upper_tail,
+    polynomial,
+    quantile_argument,
+)
 from foldwise.operators.profiling import Profile, column_values, name_columns
 from foldwise.runtime import SEED, materialize, task_count
 
@@ -118,7 +123,8 @@ def _shapiro_wilk(ordered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Test samples given as one row per `value`, with its `rank` and the sample's `n` and `mean`."""
     sums = (
         ordered.selectExpr("*", "value - mean AS x", "(rank - 0.375D) / (n + 0.25D) AS share")
-        .withColumn("score", F.expr(normal_quantile("share")))
+        .withColumn("argument", F.expr(quantile_argument("share")))
+        .withColumn("score", F.expr(normal_quantile("share", "argument")))
         .groupBy(*keys, "n")
         .agg(
             F.expr("n >= 3 AND min(value) < max(value) AS testable"),

@@ -7,17 +7,18 @@ only balance the work: results never depend on them.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import array, quoted, seeded_hash
-from foldwise.runtime import SEED, core_count, rows_per_task
+from foldwise.runtime import SEED, core_count, materialize, rows_per_task, task_count
 
 # Bounds the number of heavy groups and of their slices, and so all that is collected or broadcast.
 _SLICE_BITS = 14
@@ -27,35 +28,45 @@ _SAMPLES_PER_SLICE = 32
 # A slice's id holds its group's number above these bits and its place in the group below them.
 _PLACE_BITS = 32
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class HeavyGroups:
-    """The largest groups that exceed one task's share of rows, at most MAX_SLICES of them.
+    """The groups that would hold a stage up, at most MAX_SLICES of them.
 
-    Any other group is within that share or holds less than 1 / MAX_SLICES of the table.
+    A group is heavy beyond both `rows_per_task` and an even share of the table per task, and
+    always beyond 16 times `rows_per_task`. Should there be too many, each of those left out
+    holds less than 1 / MAX_SLICES of the table.
     """
 
     by: Sequence[str]
     table: DataFrame
-    rows: int
+    size: int
 
     @classmethod
     def find(cls, rows: DataFrame, by: Sequence[str]) -> Self | None:
         """Count the groups; None if none is heavy."""
         spark = rows.sparkSession
+        floor = rows_per_task(spark)
+        is_large = F.col("_rows") > floor
+        large_group = F.struct(*(F.when(is_large, F.col(name)).alias(name) for name in by))
         sizes = (
             rows.groupBy(*by)
             .agg(F.count("*").alias("_rows"))
-            .filter(F.col("_rows") > rows_per_task(spark))
-            .select(F.struct(*by).alias("_group"), "_rows")
-            .orderBy(F.desc("_rows"))
+            .groupBy(is_large.alias("is_large"), large_group.alias("_group"))
+            .agg(F.sum("_rows").alias("size"))
+            .orderBy(F.desc("size"))
             .limit(MAX_SLICES)
             .toArrow()
         )
-        if not sizes.num_rows:
+        even_share = sum(sizes["size"].to_pylist()) // task_count(spark)
+        is_heavy = pc.field("is_large") & (pc.field("size") > min(even_share, 16 * floor))
+        heavy = sizes.filter(is_heavy)
+        if not heavy.num_rows:
             return None
-        groups = spark.createDataFrame(sizes.select(["_group"]))
-        return cls(by, groups, sum(sizes["_rows"].to_pylist()))
+        groups = spark.createDataFrame(heavy.select(["_group"]))
+        return cls(by, groups, sum(heavy["size"].to_pylist()))
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows of the heavy groups."""
@@ -67,73 +78,69 @@ class HeavyGroups:
 
 
 @dataclass(frozen=True)
-class GroupOrder:
-    """An order of rows within their groups, with the slicing that its heavy groups need.
+class Ordered:
+    """Rows ordered by `keys` within their groups, with at most one row per group and key.
 
-    The tables given to its methods must have at most one row per group and key. Results may
-    carry a `_slice` column, which lets a further call reuse the shuffle.
+    The groups are either all small enough for a task, or all cut up by a `_slice` column.
     """
 
+    rows: DataFrame
     by: Sequence[str]
     keys: Sequence[str]
     descending: bool = False
-    add_slice: Callable[[DataFrame], DataFrame] | None = None
 
-    @classmethod
-    def plan(
-        cls, rows: DataFrame, by: Sequence[str], keys: Sequence[str], descending: bool = False
-    ) -> Self:
-        """Choose the slices by looking at `rows`, which may be the input before aggregation."""
-        add_slice = _slice_groups(rows, by, keys) if by else _slice_table(rows, keys)
-        return cls(by, keys, descending, add_slice)
+    def select(self, *expressions: str) -> Self:
+        """Derive columns between two steps; the next one reuses the shuffle."""
+        return replace(self, rows=self.rows.selectExpr(*expressions))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """If no group is heavy, shuffle by group once so that no later step has to."""
-        return rows if self.add_slice else rows.repartition(*self.by)
-
-    def running_totals(self, rows: DataFrame, *columns: str) -> DataFrame:
+    def running_totals(self, *columns: str) -> Self:
         """Add `<column>_before`, the sum over the group's earlier rows, and `<column>_total`."""
-        rows = self._sliced(rows)
-        totals = rows.withColumns(_totals(columns, self._within_slice()))
-        if not self.add_slice:
-            return totals
+        totals = self.rows.withColumns(_totals(columns, self._within_slice()))
+        if not self._is_sliced:
+            return replace(self, rows=totals)
         carried = _totals(columns, self._across_slices())
-        slices = _per_slice(rows, *(F.sum(name).alias(name) for name in columns)).select(
-            "_slice", F.struct(*(sums.alias(name) for name, sums in carried.items())).alias("_carry")
-        )
+        carry = F.struct(*(sums.alias(name) for name, sums in carried.items()))
         merged = {}
         for name in columns:
             before, total = f"{name}_before", f"{name}_total"
-            merged[before] = F.col(before) + F.coalesce(F.col("_carry")[before], F.lit(0))
-            merged[total] = F.coalesce(F.col("_carry")[total], total)
-        return totals.join(F.broadcast(slices), "_slice", "left").withColumns(merged).drop("_carry")
+            merged |= {before: F.col(before) + F.col("_carry")[before], total: F.col("_carry")[total]}
+        return self._carry(totals, [F.sum(name).alias(name) for name in columns], carry, merged)
 
-    def with_next(self, rows: DataFrame, column: str) -> DataFrame:
+    def with_next(self, column: str) -> Self:
         """Add `<column>_next`, the never-null column's value in the group's following row."""
-        rows, name = self._sliced(rows), f"{column}_next"
-        ahead = rows.withColumn(name, F.lead(column).over(self._within_slice()))
-        if not self.add_slice:
-            return ahead
+        name = f"{column}_next"
+        ahead = self.rows.withColumn(name, F.lead(column).over(self._within_slice()))
+        if not self._is_sliced:
+            return replace(self, rows=ahead)
         first = (F.max_by if self.descending else F.min_by)(column, _sort_key(self.keys))
-        slices = _per_slice(rows, first.alias(column)).select(
-            "_slice", F.lead(column).over(self._across_slices()).alias("_carry")
-        )
-        joined = ahead.join(F.broadcast(slices), "_slice", "left")
-        return joined.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
+        carry = F.lead(column).over(self._across_slices())
+        return self._carry(ahead, [first.alias(column)], carry, {name: F.coalesce(name, "_carry")})
 
-    def numbered(self, rows: DataFrame, name: str = "pos") -> DataFrame:
+    def numbered(self, name: str) -> Self:
         """Number each group's rows from 0 without gaps."""
-        counted = self.running_totals(rows.withColumn("_row", F.lit(1)), "_row")
-        return counted.select(*map(quoted, rows.columns), F.col("_row_before").alias(name))
+        return (
+            self.select("*", "1 AS _row")
+            .running_totals("_row")
+            .select("* EXCEPT (_row, _row_before, _row_total)", f"_row_before AS {quoted(name)}")
+        )
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return self.add_slice(rows) if self.add_slice and "_slice" not in rows.columns else rows
+    @property
+    def _is_sliced(self) -> bool:
+        return "_slice" in self.rows.columns
+
+    def _carry(
+        self, rows: DataFrame, per_slice: Sequence[Column], carry: Column, merged: dict[str, Column]
+    ) -> Self:
+        """Hand each slice the `carry` from the other slices, and merge it into the columns."""
+        slices = self.rows.groupBy("_slice").agg(*per_slice).select("_slice", carry.alias("_carry"))
+        joined = rows.join(F.broadcast(slices), "_slice", "left")
+        return replace(self, rows=joined.withColumns(merged).drop("_carry"))
 
     def _directed(self, name: str) -> Column:
         return F.desc(name) if self.descending else F.asc(name)
 
     def _within_slice(self) -> WindowSpec:
-        partition = [*self.by, "_slice"] if self.add_slice else self.by
+        partition = ["_slice"] if self._is_sliced else self.by
         return Window.partitionBy(*partition).orderBy(*map(self._directed, self.keys))
 
     def _across_slices(self) -> WindowSpec:
@@ -141,11 +148,37 @@ class GroupOrder:
         return Window.partitionBy(group_no).orderBy(self._directed("_slice"))
 
 
+def order_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    keys: Sequence[str],
+    descending: bool = False,
+    condense: Transform = lambda rows: rows,
+) -> list[Ordered]:
+    """Order the light and the heavy groups, each their own way; `unite` joins the results.
+
+    `condense` aggregates or de-duplicates rows down to one per group and key. Light groups are
+    shuffled once, ahead of it; heavy ones are condensed map-side before they are cut up.
+    """
+    if not by:
+        return [Ordered(_slice(rows, rows.count(), by, keys, condense), by, keys, descending)]
+    heavy = HeavyGroups.find(rows, by)
+    parts = [condense((heavy.outside(rows) if heavy else rows).repartition(*by))]
+    if heavy:
+        parts.append(_slice(heavy.inside(rows), heavy.size, by, keys, condense))
+    return [Ordered(part, by, keys, descending) for part in parts]
+
+
+def unite(parts: Iterable[Ordered]) -> DataFrame:
+    """The rows of all parts as one table."""
+    return reduce(DataFrame.unionByName, (part.rows.drop("_slice") for part in parts))
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], by: Sequence[str] = (), name: str = "pos"
 ) -> DataFrame:
     """Number the rows from 0 in the order of their unique `keys`, within each group if any."""
-    return GroupOrder.plan(rows, by, keys).numbered(rows, name)
+    return unite(part.numbered(name) for part in order_groups(rows, by, keys))
 
 
 def shuffle_rows(rows: DataFrame, row_id: str, seed: int = SEED, name: str = "pos") -> DataFrame:
@@ -154,13 +187,8 @@ def shuffle_rows(rows: DataFrame, row_id: str, seed: int = SEED, name: str = "po
     The order is that of a hash, whose leading bits are even slices without a look at the data.
     """
     hashed = rows.withColumn("_hash", F.expr(seeded_hash(seed, "shuffle", quoted(row_id))))
-    leading_bits = F.shiftrightunsigned("_hash", 64 - _SLICE_BITS)
-    order = GroupOrder(
-        by=(),
-        keys=("_hash", row_id),
-        add_slice=lambda table: table.withColumn("_slice", leading_bits),
-    )
-    return order.numbered(hashed, name).drop("_hash")
+    sliced = hashed.withColumn("_slice", F.shiftrightunsigned("_hash", 64 - _SLICE_BITS))
+    return unite([Ordered(sliced, (), ("_hash", row_id)).numbered(name)]).drop("_hash")
 
 
 def _totals(columns: Sequence[str], window: WindowSpec) -> dict[str, Column]:
@@ -173,10 +201,6 @@ def _totals(columns: Sequence[str], window: WindowSpec) -> dict[str, Column]:
     return totals
 
 
-def _per_slice(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    return rows.filter("_slice IS NOT NULL").groupBy("_slice").agg(*aggregates)
-
-
 def _sort_key(keys: Sequence[str]) -> Column:
     return F.col(keys[0]) if len(keys) == 1 else F.struct(*keys)
 
@@ -187,46 +211,39 @@ def _join_group(rows: DataFrame, by: Sequence[str], groups: DataFrame, how: str)
     return keyed.join(F.broadcast(groups), "_group", how).drop("_group")
 
 
-def _slice_groups(
-    rows: DataFrame, by: Sequence[str], keys: Sequence[str]
-) -> Callable[[DataFrame], DataFrame] | None:
+def _slice(
+    rows: DataFrame, size: int, by: Sequence[str], keys: Sequence[str], condense: Transform
+) -> DataFrame:
+    """Condense `size` rows and store them with their `_slice`, found by binary search."""
     spark = rows.sparkSession
-    heavy = HeavyGroups.find(rows, by)
-    if heavy is None:
-        return None
-    cuts = _cut_points(heavy.inside(rows), heavy.rows, keys, F.struct(*by).alias("_group"))
+    cuts = _cut_points(rows, size, by, keys)
     group_numbers = pa.array(range(cuts.num_rows), pa.int64())
     table = spark.createDataFrame(cuts.append_column("_group_no", group_numbers))
-    attach = partial(_join_group, by=by, groups=table, how="left")
-    return lambda ordered: _locate(attach(ordered), keys, cuts)
-
+    if by:
+        placed = _join_group(condense(rows), by, table, "left")
+    else:
+        one_group = {"_cuts": table.select("_cuts").scalar(), "_group_no": F.expr("0L")}
+        placed = condense(rows).withColumns(one_group)
 
-def _slice_table(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    cuts = _cut_points(rows, rows.count(), keys)
-    one_group = {"_cuts": rows.sparkSession.createDataFrame(cuts).scalar(), "_group_no": F.lit(0)}
-    return lambda ordered: _locate(ordered.withColumns(one_group), keys, cuts)
+    longest = max(len(points) for points in cuts["_cuts"])
+    strides = array(str(1 << bit) for bit in reversed(range(max(longest.bit_length(), 1))))
+    place = f"""aggregate({strides}, 0, (place, stride) ->
+        IF(try_element_at(_cuts, place + stride) <= _key, place + stride, place))"""
+    return materialize(
+        placed.withColumn("_key", _sort_key(keys))
+        .withColumn("_slice", F.expr(f"shiftleft(_group_no, {_PLACE_BITS}) + {place}"))
+        .drop("_key", "_cuts", "_group_no")
+    )
 
 
-def _cut_points(rows: DataFrame, size: int, keys: Sequence[str], *group: Column) -> pa.Table:
-    """Per group, ascending keys that split the `size` rows into slices of about equal length."""
+def _cut_points(rows: DataFrame, size: int, by: Sequence[str], keys: Sequence[str]) -> pa.Table:
+    """Per group, ascending keys from a sample that split it into slices of about equal length."""
     spark = rows.sparkSession
     slices = min(MAX_SLICES, max(4 * core_count(spark), math.ceil(size / rows_per_task(spark))))
-    share = min(1.0, slices * _SAMPLES_PER_SLICE / max(size, 1))
-    sample = rows.select(*group, _sort_key(keys).alias("_key")).sample(share, seed=SEED)
+    is_sampled = F.rand(SEED) * size < slices * _SAMPLES_PER_SLICE
+    marked = rows.select(*by, F.when(is_sampled, _sort_key(keys)).alias("_key")).distinct()
     cuts = F.filter(
         F.sort_array(F.collect_list("_key")), lambda _, at: (at + 1) % _SAMPLES_PER_SLICE == 0
     )
-    return sample.groupBy(*sample.columns[:-1]).agg(cuts.alias("_cuts")).toArrow()
-
-
-def _locate(rows: DataFrame, keys: Sequence[str], cuts: pa.Table) -> DataFrame:
-    """Find each row's slice by binary search in `_cuts`; null in groups that have none."""
-    longest = max((len(points) for points in cuts["_cuts"]), default=0)
-    strides = array(str(1 << bit) for bit in reversed(range(max(longest.bit_length(), 1))))
-    place = f"""aggregate({strides}, 0, (place, stride) ->
-        IF(try_element_at(_cuts, place + stride) <= _key, place + stride, place))"""
-    return (
-        rows.withColumn("_key", _sort_key(keys))
-        .withColumn("_slice", F.expr(f"shiftleft(bigint(_group_no), {_PLACE_BITS}) + {place}"))
-        .drop("_key", "_cuts", "_group_no")
-    )
+    group = [F.struct(*by).alias("_group")] if by else []
+    return marked.groupBy(*group).agg(cuts.alias("_cuts")).toArrow()

@@ -5,7 +5,6 @@ counts, so a value that fills a third of the table is a single row from the firs
 Null, NaN and infinite values are skipped per column.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -13,15 +12,17 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import array, equal_width_bin, finite_or_null, name_at, number
+from foldwise.functions.columns import array, equal_width_bin, finite_or_null, name_at, number, quoted, text
 from foldwise.operators.joins import broadcast_if_small
-from foldwise.operators.ordering import GroupOrder
+from foldwise.operators.ordering import order_groups, unite
 from foldwise.runtime import materialize, small_table
 
 BINS = 30
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 SUMMARY_FIGURES = ("n", "mean", "std", "minimum", *QUARTILES, "maximum")
 
+_SKETCH_SIZE = 16_384
+
 # A value is an outlier beyond 1.5 interquartile ranges; the slack keeps one on a fence inside.
 _FENCES = {"fence_lo": "q25 - 1.5D * (q75 - q25)", "fence_hi": "q75 + 1.5D * (q75 - q25)"}
 _OUTLIER_SIDE = """CASE WHEN value < fence_lo - 1e-9D THEN 'low'
@@ -53,17 +54,14 @@ class Profile:
             blanks = [(name, None, 0) for name in columns]
             schema = "column_name string, value double, times bigint"
             counts = counts.unionByName(small_table(rows.sparkSession, blanks, schema))
-        ranked = (
-            GroupOrder.plan(counts, keys, ["value"])
-            .running_totals(counts.selectExpr("*", "value * times AS amount"), "times", "amount")
-            .select(
-                *keys,
-                "value",
-                "times",
-                "times_before",
-                F.col("times_total").alias("n"),
-                F.try_divide("amount_total", "times_total").alias("mean"),
-            )
+        parts = order_groups(counts.selectExpr("*", "value * times AS amount"), keys, ["value"])
+        ranked = unite(part.running_totals("times", "amount") for part in parts).select(
+            *keys,
+            "value",
+            "times",
+            "times_before",
+            F.col("times_total").alias("n"),
+            F.try_divide("amount_total", "times_total").alias("mean"),
         )
         present = F.col("times") > 0
         return cls(tuple(by), counts.filter(present), ranked.filter(present), _figures(ranked, keys))
@@ -116,26 +114,29 @@ def summary(profile: Profile) -> DataFrame:
     return profile.figures.select(*profile.keys, *SUMMARY_FIGURES)
 
 
-def approximate_summary(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001
-) -> DataFrame:
-    """Like `summary` in fixed memory, with quartiles off by at most `rank_error` of the rows."""
+def approximate_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like `summary` in one pass and fixed memory, with quartiles within 0.1% in rank.
+
+    They come from a KLL sketch (Karnin, Lang and Liberty 2016), for which 0.1% is more than ten
+    standard errors. Columns without values are left out.
+    """
     shares = array(map(number, QUARTILES.values()))
-    sketch = f"percentile_approx(value, {shares}, {math.ceil(4 / rank_error)})"
-    figures = (
-        column_values(rows, columns)
-        .filter("value IS NOT NULL")
-        .groupBy("column_no")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(value) AS mean"),
-            F.expr("IF(count(*) > 1 AND min(value) = max(value), 0D, stddev(value)) AS std"),
-            F.expr("min(value) AS minimum"),
-            *(F.expr(f"{sketch}[{at}] AS {name}") for at, name in enumerate(QUARTILES)),
-            F.expr("max(value) AS maximum"),
-        )
+    figures = array(
+        f"""struct({text(name)} AS column_name, count({x}) AS n, avg({x}) AS mean,
+            stddev({x}) AS std, min({x}) AS minimum, max({x}) AS maximum,
+            kll_sketch_agg_double({x}, {_SKETCH_SIZE}) AS sketch)"""
+        for name, x in zip(columns, map(quoted, columns))
+    )
+    return (
+        rows.selectExpr(*(f"{finite_or_null(name)} AS {quoted(name)}" for name in columns))
+        .agg(F.expr(figures).alias("figures"))
+        .select(F.inline("figures"))
+        .filter("n > 0")
+        .withColumn("quartiles", F.expr(f"kll_sketch_get_quantile_double(sketch, {shares})"))
+        .withColumns({name: F.col("quartiles")[at] for at, name in enumerate(QUARTILES)})
+        .withColumn("std", F.expr("IF(n > 1 AND minimum = maximum, 0D, std)"))
+        .select("column_name", *SUMMARY_FIGURES)
     )
-    return name_columns(figures, columns)
 
 
 def histograms(profile: Profile, bins: int = BINS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import number
 from foldwise.operators.evaluation import PAIRS_WON, drop_copies
 from foldwise.operators.joins import broadcast_if_small
-from foldwise.operators.ordering import GroupOrder, HeavyGroups
+from foldwise.operators.ordering import HeavyGroups, Ordered, order_groups, unite
 from foldwise.runtime import materialize
 
 TOLERANCE = 0.005
@@ -32,9 +32,8 @@ def sketch_scores(
     `mixed`, which tells that it holds several scores in an unknown order.
     """
     heavy = HeavyGroups.find(predictions, by)
-    whole_groups = GroupOrder(by, ["score"], descending=True)
-    light = whole_groups.gather(heavy.outside(predictions) if heavy else predictions)
-    sketch = _ranked(_levels(light, by, identity, "score"), whole_groups)
+    light = (heavy.outside(predictions) if heavy else predictions).repartition(*by)
+    sketch = _ranked(_levels(light, by, identity, "score"))
     if heavy is None:
         return sketch
 
@@ -43,16 +42,16 @@ def sketch_scores(
     is_crowded = F.expr(
         f"mixed AND positives > {share} * positives_total AND negatives > {share} * negatives_total"
     )
-    bins = materialize(_ranked(_levels(binned, by, identity, "bin"), whole_groups))
+    bins = materialize(_ranked(_levels(binned, by, identity, "bin")))
     if bins.filter(is_crowded).isEmpty():
         return sketch.unionByName(bins)
 
     cell = F.struct(*by, F.floor(F.col("score") * _BINS).alias("bin")).alias("cell")
     crowded = broadcast_if_small(bins.filter(is_crowded).select(cell))
     opened = predictions.select("*", cell).join(crowded, "cell", "left_semi")
-    exact = _levels(opened, by, identity, "score")
+    exact = _levels(opened, by, identity, "score").rows
     levels = materialize(bins.filter(~is_crowded).select(*exact.columns).unionByName(exact))
-    return sketch.unionByName(_ranked(levels, GroupOrder.plan(levels, by, ["score"], True)))
+    return sketch.unionByName(_ranked(*order_groups(levels, by, ["score"], descending=True)))
 
 
 def auc_bounds(sketch: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -96,8 +95,8 @@ def roc_on_grid(sketch: DataFrame, by: Sequence[str], steps: int = 100) -> DataF
     )
 
 
-def _levels(rows: DataFrame, by: Sequence[str], identity: Sequence[str], level: str) -> DataFrame:
-    return (
+def _levels(rows: DataFrame, by: Sequence[str], identity: Sequence[str], level: str) -> Ordered:
+    levels = (
         drop_copies(rows, by, identity)
         .groupBy(*by, F.col(level).alias("level"))
         .agg(
@@ -106,9 +105,9 @@ def _levels(rows: DataFrame, by: Sequence[str], identity: Sequence[str], level:
             F.expr("count_if(label = 1) AS positives"),
             F.expr("count_if(label = 0) AS negatives"),
         )
-        .drop("level")
     )
+    return Ordered(levels.drop("level"), by, ["score"], descending=True)
 
 
-def _ranked(levels: DataFrame, order: GroupOrder) -> DataFrame:
-    return order.running_totals(levels, "positives", "negatives").drop("_slice")
+def _ranked(*parts: Ordered) -> DataFrame:
+    return unite(part.running_totals("positives", "negatives") for part in parts)

@@ -7,8 +7,9 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import array, finite_or_null, number, quoted, text
+from foldwise.functions.columns import finite_or_null, name_at, number, quoted
 from foldwise.operators.folds import FOLDS, fold_splits
+from foldwise.operators.profiling import column_values
 from foldwise.runtime import small_table
 
 SCALER_SCHEMA = "feature string, n bigint, mean double, scale double"
@@ -36,10 +37,12 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
         """Measure the features in one pass."""
-        return cls.from_rows(scaler_statistics(rows, features).collect(), features)
+        statistics = scaler_statistics(rows, features).collect()
+        unseen = [FeatureScale(name, 0, None, None) for name in features]
+        return cls.from_rows(statistics or unseen, features)
 
     @classmethod
-    def from_rows(cls, statistics: Iterable[Row], features: Sequence[str]) -> Self:
+    def from_rows(cls, statistics: Iterable[Row | FeatureScale], features: Sequence[str]) -> Self:
         """Build a scaler, in the order of `features`, from rows of `scaler_statistics`."""
         found = {row.feature: (row.n, row.mean, row.scale) for row in statistics}
         if missing := [name for name in features if name not in found]:
@@ -115,13 +118,18 @@ def fit_fold_scalers(folded: DataFrame, features: Sequence[str], count: int = FO
 
 
 def _moments(rows: DataFrame, features: Sequence[str], *by: str) -> DataFrame:
-    values = rows.selectExpr(*by, *(f"{finite_or_null(name)} AS {quoted(name)}" for name in features))
-    moments = array(
-        f"""struct({text(name)} AS feature, count({x}) AS n, avg({x}) AS mean,
-            var_pop({x}) AS variance, min({x}) AS low, max({x}) AS high)"""
-        for name, x in zip(features, map(quoted, features))
+    moments = (
+        column_values(rows, features, *by)
+        .groupBy(*by, "column_no")
+        .agg(
+            F.expr("count(value) AS n"),
+            F.expr("avg(value) AS mean"),
+            F.expr("var_pop(value) AS variance"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+        )
     )
-    return values.groupBy(*by).agg(F.expr(moments).alias("_all")).selectExpr(*by, "inline(_all)")
+    return moments.withColumn("feature", F.expr(name_at(features, "column_no")))
 
 
 def _as_scales(moments: DataFrame, *by: str) -> DataFrame:

@@ -11,15 +11,15 @@ from foldwise.exams import FEATURES, LABEL
 from foldwise.functions.classification import class_of_score
 from foldwise.operators import evaluation, roc_sketch
 from foldwise.operators.density import binned_density_curves
-from foldwise.operators.evaluation import METRICS, ScoreCounts
+from foldwise.operators.evaluation import METRICS, RankedScores
 from foldwise.operators.joins import broadcast_if_small
-from foldwise.operators.ordering import GroupOrder
+from foldwise.operators.ordering import order_groups, unite
 from foldwise.runs import (
     PREDICTION_KEY,
-    count_scores,
     distinct_predictions,
     latest_per_model,
     match_exams,
+    rank_scores,
     usable_predictions,
 )
 from foldwise.runtime import materialize
@@ -42,9 +42,13 @@ def align_predictions(
 
 def pool_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concatenate each run's validation folds into one numbered table of scores and classes."""
-    usable = usable_predictions(_stored(spark, data_dir))
-    order = GroupOrder.plan(usable, ["run_id"], ["fold", "exam_id"])
-    return order.numbered(order.gather(usable).dropDuplicates(list(PREDICTION_KEY))).selectExpr(
+    parts = order_groups(
+        usable_predictions(_stored(spark, data_dir)),
+        by=["run_id"],
+        keys=["fold", "exam_id"],
+        condense=lambda rows: rows.dropDuplicates(list(PREDICTION_KEY)),
+    )
+    return unite(part.numbered("pos") for part in parts).selectExpr(
         *PREDICTION_KEY,
         "pos",
         "fold",
@@ -57,8 +61,8 @@ def pool_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five quality metrics of every fold of every run."""
-    counts = count_scores(_stored(spark, data_dir), ["run_id", "fold"])
-    return evaluation.metrics(counts).select("run_id", "fold", "n", "positives", *METRICS)
+    scores = rank_scores(_stored(spark, data_dir), ["run_id", "fold"])
+    return evaluation.metrics(scores).select("run_id", "fold", "n", "positives", *METRICS)
 
 
 def pooled_versus_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +79,7 @@ def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact ROC curve without redundant points, with the running area under it."""
-    return evaluation.roc_curve(count_scores(_stored(spark, data_dir)))
+    return evaluation.roc_curve(rank_scores(_stored(spark, data_dir), for_curves=True))
 
 
 def fold_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,7 @@ def site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = read_table(spark, data_dir, "exams").select("exam_id", "site_id")
     placed = _with_kind(spark, data_dir).join(sites, "exam_id")
     rows = materialize(placed.select("kind", "site_id", "label", "score", "prediction"))
-    results = evaluation.metrics(ScoreCounts.of(rows, ["kind", "site_id"]))
+    results = evaluation.metrics(RankedScores.of(rows, ["kind", "site_id"]))
     return results.select("kind", "site_id", "n", *METRICS)
 
 
@@ -103,7 +107,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, runs = _stored(spark, data_dir), read_table(spark, data_dir, "runs")
     evaluated = runs.join(usable_predictions(stored).select("run_id").distinct(), "run_id")
     latest = broadcast_if_small(materialize(latest_per_model(evaluated)))
-    results = evaluation.metrics(count_scores(stored.join(latest, "run_id", "left_semi")))
+    results = evaluation.metrics(rank_scores(stored.join(latest, "run_id", "left_semi")))
     board = results.join(latest, "run_id").select("model_name", "run_id", "n", *METRICS)
     return evaluation.with_places(board, "accuracy")
 

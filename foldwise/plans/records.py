@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.evaluation import METRICS, metrics
 from foldwise.operators.joins import broadcast_if_small
-from foldwise.runs import count_scores, latest_per_model
+from foldwise.runs import latest_per_model, rank_scores
 from foldwise.runtime import materialize, run_together, small_table
 from foldwise.sources import tracking
 from foldwise.sources.best_params import read_best_params, store_latest_run_params
@@ -47,16 +47,16 @@ def evaluation_report(
 ) -> DataFrame:
     """Evaluate every run: add its metrics to the history and store its matrix and ROC curve."""
     runs, workspace = read_table(spark, data_dir, "runs"), Workspace(spark, output_dir)
-    counts = count_scores(read_table(spark, data_dir, "predictions")).materialized()
+    scores = rank_scores(read_table(spark, data_dir, "predictions"), for_curves=True).materialized()
     evaluation_id = tracking.new_evaluation_id()
 
     def report() -> DataFrame:
-        named = metrics(counts).join(runs, "run_id", "left")
+        named = metrics(scores).join(runs, "run_id", "left")
         results = materialize(named.select("run_id", "model_name", "n", *METRICS))
         tracking.append_metrics(workspace, results, evaluation_id)
         return results
 
-    steps = [report, lambda: tracking.store_artifacts(workspace, counts, runs, evaluation_id)]
+    steps = [report, lambda: tracking.store_artifacts(workspace, scores, runs, evaluation_id)]
     return run_together(spark, steps)[0]
 
 
@@ -71,7 +71,7 @@ def append_metrics_history(
     They append the runs started before the cutoff, the later ones, and each model's latest again.
     """
     runs, workspace = read_table(spark, data_dir, "runs"), Workspace(spark, output_dir)
-    measured = metrics(count_scores(read_table(spark, data_dir, "predictions")))
+    measured = metrics(rank_scores(read_table(spark, data_dir, "predictions")))
     results = materialize(runs.select("run_id", "model_name", "started_at").join(measured, "run_id"))
     is_earlier = F.col("started_at") < F.lit(cutoff)
     selections = [
@@ -93,10 +93,11 @@ def log_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     runs, workspace = read_table(spark, data_dir, "runs"), Workspace(spark, output_dir)
     known = broadcast_if_small(runs.select("run_id"))
     stored = read_table(spark, data_dir, "predictions").join(known, "run_id", "left_semi")
-    counts, evaluation_id = count_scores(stored).materialized(), tracking.new_evaluation_id()
+    scores = rank_scores(stored, for_curves=True).materialized()
+    evaluation_id = tracking.new_evaluation_id()
     writes = [
-        lambda: tracking.append_to_ledger(workspace, runs, metrics(counts), evaluation_id),
-        lambda: tracking.store_artifacts(workspace, counts, runs, evaluation_id),
+        lambda: tracking.append_to_ledger(workspace, runs, metrics(scores), evaluation_id),
+        lambda: tracking.store_artifacts(workspace, scores, runs, evaluation_id),
     ]
     run_together(spark, writes)
     ledger = tracking.read_ledger(workspace)

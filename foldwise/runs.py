@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwise.exams import FEATURES
 from foldwise.functions.classification import predicted_class
-from foldwise.operators.evaluation import ScoreCounts
+from foldwise.operators.evaluation import RankedScores
 
 # Stored rows that agree in these columns are copies of one prediction.
 PREDICTION_KEY = ("run_id", "exam_id")
@@ -32,9 +32,11 @@ def distinct_predictions(stored: DataFrame) -> DataFrame:
     return usable_predictions(stored).dropDuplicates(list(PREDICTION_KEY))
 
 
-def count_scores(stored: DataFrame, by: Sequence[str] = ("run_id",)) -> ScoreCounts:
-    """The score counts of the usable predictions, each counted once."""
-    return ScoreCounts.of(usable_predictions(stored), by, PREDICTION_KEY)
+def rank_scores(
+    stored: DataFrame, by: Sequence[str] = ("run_id",), for_curves: bool = False
+) -> RankedScores:
+    """The ranked scores of the usable predictions, each counted once."""
+    return RankedScores.of(usable_predictions(stored), by, PREDICTION_KEY, for_curves)
 
 
 def latest_per_model(runs: DataFrame) -> DataFrame:

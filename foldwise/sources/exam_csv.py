@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.exams import CSV_HEADER, MEASURES
+from foldwise.operators.joins import broadcast_if_small
 from foldwise.operators.ordering import number_rows
 from foldwise.runtime import materialize
 from foldwise.sources.tables import read_table
@@ -31,32 +32,31 @@ _VALUES = tuple(f"try_cast(_fields[{at}] AS double) AS {name}" for at, name in e
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files at a path, as `file_path`, `line_no` and `line_text`.
 
-    Spark reads a large file in blocks. Lines are numbered within their block, and the lines of
-    the file's earlier blocks are added.
+    Spark reads a large file in blocks, and a block's lines get consecutive arrival numbers. What
+    turns those into line numbers is one offset per block.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("arrival"),
-        F.col("value").alias("line_text"),
+    lines = materialize(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("arrival"),
+            F.col("value").alias("line_text"),
+        )
     )
-    earlier = Window.partitionBy("file_path").orderBy("block")
-    offsets = (
+    through_block = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
+    offsets = materialize(
         lines.groupBy("file_path", "block")
-        .agg(F.count("*").alias("lines"))
-        .withColumn("skipped", F.sum("lines").over(earlier) - F.col("lines"))
+        .agg(F.count("*").alias("lines"), F.max("arrival").alias("last_arrival"))
+        .select("file_path", "block", (through_block - F.col("last_arrival")).alias("shift"))
     )
-    place = F.row_number().over(Window.partitionBy("file_path", "block").orderBy("arrival"))
-    return (
-        lines.withColumn("place", place)
-        .join(offsets, ["file_path", "block"])
-        .selectExpr("file_path", "int(skipped + place) AS line_no", "line_text")
+    return lines.join(broadcast_if_small(offsets), ["file_path", "block"]).selectExpr(
+        "file_path", "int(arrival + shift) AS line_no", "line_text"
     )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files at a path as a line table; files are numbered in the order of their paths."""
-    lines = materialize(read_folder(spark, path))
+    lines = read_folder(spark, path)
     paths = materialize(lines.filter("line_no = 1").select("file_path"))
     files = number_rows(paths, ["file_path"], name="file_id")
     return lines.join(files, "file_path").selectExpr(
