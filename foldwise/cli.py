@@ -44,9 +44,13 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Prepare CSV files, compare the configured models and search for a network."""
-    grids = load_grids(read_config_files(spark, args.config))
-    lines, workspace = read_lines(spark, args.csv), Workspace(spark, args.output)
-    return run_study(lines, grids, workspace, SearchBudget(args.trials), study_id=args.study_id)
+    return run_study(
+        lambda: read_lines(spark, args.csv),
+        load_grids(read_config_files(spark, args.config)),
+        Workspace(spark, args.output),
+        SearchBudget(args.trials),
+        study_id=args.study_id,
+    )
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -56,7 +60,8 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _classical(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune and compare the configured models on the prepared features."""
-    grids, workspace = load_grids(read_config_files(spark, args.config)), Workspace(spark, args.output)
+    grids = load_grids(read_config_files(spark, args.config))
+    workspace = Workspace(spark, args.output)
     with stored_training_set(workspace) as data:
         return compare_models(data, grids, workspace)
 

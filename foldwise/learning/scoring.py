@@ -101,7 +101,7 @@ def _with_linear_margin(
     def numbers(model: Model) -> str:
         terms = {
             name: f"struct({number(weight)} AS w, {number(mean)} AS mean, {number(scale)} AS scale)"
-            for weight, (name, _, mean, scale) in zip(model.weights, model.scaler.scales, strict=True)
+            for weight, (name, _, mean, scale) in zip(model.weights, model.scaler.scales)
         }
         fields = ", ".join(f"{terms[name]} AS x{at}" for at, name in enumerate(features))
         return f"struct({number(model.intercept)} AS intercept, {fields})"

@@ -58,8 +58,8 @@ class _Sought(NamedTuple):
     @property
     def span(self) -> tuple[int, int, int, int]:
         """The keys to count next, and how many of their bits to drop to get few enough buckets."""
-        surplus = (self.high - self.low).bit_length() - _BUCKET_BITS
-        return self.class_no, self.low, self.high, max(surplus, 0) if self.size >> _BUCKET_BITS else 0
+        surplus = max(0, (self.high - self.low).bit_length() - _BUCKET_BITS)
+        return self.class_no, self.low, self.high, surplus if self.size > 2**_BUCKET_BITS else 0
 
     @property
     def found(self) -> bool:

@@ -120,7 +120,7 @@ def _draw(rows: DataFrame, row_id: str, columns: Sequence[str], size: int, seed:
 
 
 def _shapiro_wilk(ordered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Test samples given as one row per `value`, with its `rank` and the sample's `n` and `mean`."""
+    """Test samples of one row per `value`, with its `rank` and the sample's `n` and `mean`."""
     sums = (
         ordered.selectExpr("*", "value - mean AS x", "(rank - 0.375D) / (n + 0.25D) AS share")
         .withColumn("argument", F.expr(quantile_argument("share")))

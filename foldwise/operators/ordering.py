@@ -103,7 +103,8 @@ class Ordered:
         merged = {}
         for name in columns:
             before, total = f"{name}_before", f"{name}_total"
-            merged |= {before: F.col(before) + F.col("_carry")[before], total: F.col("_carry")[total]}
+            merged[before] = F.col(before) + F.col("_carry")[before]
+            merged[total] = F.col("_carry")[total]
         return self._carry(totals, [F.sum(name).alias(name) for name in columns], carry, merged)
 
     def with_next(self, column: str) -> Self:

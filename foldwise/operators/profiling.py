@@ -12,7 +12,15 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import array, equal_width_bin, finite_or_null, name_at, number, quoted, text
+from foldwise.functions.columns import (
+    array,
+    equal_width_bin,
+    finite_or_null,
+    name_at,
+    number,
+    quoted,
+    text,
+)
 from foldwise.operators.joins import broadcast_if_small
 from foldwise.operators.ordering import order_groups, unite
 from foldwise.runtime import materialize, small_table
@@ -63,8 +71,8 @@ class Profile:
             F.col("times_total").alias("n"),
             F.try_divide("amount_total", "times_total").alias("mean"),
         )
-        present = F.col("times") > 0
-        return cls(tuple(by), counts.filter(present), ranked.filter(present), _figures(ranked, keys))
+        figures, present = _figures(ranked, keys), F.col("times") > 0
+        return cls(tuple(by), counts.filter(present), ranked.filter(present), figures)
 
     @property
     def keys(self) -> list[str]:
@@ -83,7 +91,8 @@ class Profile:
 
     def attach(self, rows: DataFrame, figures: DataFrame) -> DataFrame:
         """Join per-distribution figures to `rows`; without groups there is one per column."""
-        return rows.join(broadcast_if_small(figures) if self.by else F.broadcast(figures), self.keys)
+        lookup = broadcast_if_small(figures) if self.by else F.broadcast(figures)
+        return rows.join(lookup, self.keys)
 
 
 def column_values(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:

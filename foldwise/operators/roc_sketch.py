@@ -77,11 +77,14 @@ def roc_on_grid(sketch: DataFrame, by: Sequence[str], steps: int = 100) -> DataF
     A level answers for the rates that its negatives carry the curve past: they allow every
     threshold above it. The lowest level also gives the end point.
     """
-    spans = sketch.filter("positives_total > 0 AND negatives_total > 0").withColumns(
-        {
-            name: F.expr(f"int(({steps} * {fp} + negatives_total - 1) div negatives_total)")
-            for name, fp in (("entry", "negatives_before"), ("exit", "(negatives_before + negatives)"))
-        }
+
+    def first_step_allowing(false_positives: str) -> str:
+        return f"int(({steps} * ({false_positives}) + negatives_total - 1) div negatives_total)"
+
+    spans = sketch.filter("positives_total > 0 AND negatives_total > 0").selectExpr(
+        "*",
+        f"{first_step_allowing('negatives_before')} AS entry",
+        f"{first_step_allowing('negatives_before + negatives')} AS exit",
     )
     is_lowest = """positives_before + positives = positives_total
         AND negatives_before + negatives = negatives_total"""

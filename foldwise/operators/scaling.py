@@ -109,12 +109,13 @@ def fold_scaler_statistics(
     return _as_scales(pooled, "fold")
 
 
-def fit_fold_scalers(folded: DataFrame, features: Sequence[str], count: int = FOLDS) -> list[Scaler]:
+def fit_fold_scalers(
+    folded: DataFrame, features: Sequence[str], count: int = FOLDS
+) -> list[Scaler]:
     """The scalers of `fold_scaler_statistics`, by fold."""
     rows = fold_scaler_statistics(folded, features, count).collect()
-    return [
-        Scaler.from_rows((row for row in rows if row.fold == fold), features) for fold in range(count)
-    ]
+    by_fold = ([row for row in rows if row.fold == fold] for fold in range(count))
+    return [Scaler.from_rows(statistics, features) for statistics in by_fold]
 
 
 def _moments(rows: DataFrame, features: Sequence[str], *by: str) -> DataFrame:

@@ -5,7 +5,6 @@ from 0 to 1. Its class follows its margin where it has one, else whether its sco
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldwise.exams import FEATURES, LABEL
 from foldwise.functions.classification import class_of_score
@@ -37,7 +36,8 @@ def align_predictions(
     matched = match_exams(_stored(spark, data_dir), read_table(spark, data_dir, "exams"))
     outline = (*PREDICTION_KEY, "fold", "run_risk", "site_id", "exam_risk", "status")
     rows = matched.select(*outline, *FEATURES, "score")
-    return Workspace(spark, output_dir).replace("aligned_predictions", rows, ["status"]).select(*outline)
+    stored = Workspace(spark, output_dir).replace("aligned_predictions", rows, ["status"])
+    return stored.select(*outline)
 
 
 def pool_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ GROUP BY run_id, step_no
 
 SITE_METRICS_SQL = f"""
 WITH {KEPT},
-placed AS (SELECT kept.*, kind, site_id FROM kept JOIN runs USING (run_id) JOIN exams USING (exam_id))
+placed AS (
+    SELECT kept.*, kind, site_id FROM kept JOIN runs USING (run_id) JOIN exams USING (exam_id))
 SELECT * EXCLUDE (positives) FROM {metrics_by("kind, site_id", "placed")}
 """
 

@@ -11,7 +11,9 @@ from foldwise.sources.workspace import Workspace
 from foldwise.study.preparation import DISTRIBUTION_REPORT, SUMMARY_REPORT, write_reports
 
 
-def describe_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def describe_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the summary report: count, mean, deviation, extremes and exact quartiles."""
     report = profiling.summary(Profile.of(_exams(spark, data_dir), MEASURES))
     return Workspace(spark, output_dir).replace(SUMMARY_REPORT, report)
@@ -50,9 +52,8 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement that lies beyond its column's box-plot fences."""
     exams = _exams(spark, data_dir)
-    return profiling.outliers(exams, Profile.of(exams, NUMERIC), NUMERIC, ["exam_id", "site_id"]).select(
-        "exam_id", "column_name", "site_id", "measured", "side"
-    )
+    found = profiling.outliers(exams, Profile.of(exams, NUMERIC), NUMERIC, ["exam_id", "site_id"])
+    return found.select("exam_id", "column_name", "site_id", "measured", "side")
 
 
 def distribution_report(

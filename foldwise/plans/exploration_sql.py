@@ -24,7 +24,10 @@ fenced AS (
         FROM numbers GROUP BY 1) USING (column_name))"""
 
 COLUMN_SUMMARY_SQL = f"""
-WITH {CLEAN} SELECT column_name, {_SUMMARY} FROM {long_form("clean", MEASURES)} GROUP BY 1
+WITH {CLEAN}
+SELECT column_name, {_SUMMARY}
+FROM unnest({list(MEASURES)}) listed(column_name)
+LEFT JOIN {long_form("clean", MEASURES)} USING (column_name) GROUP BY 1
 """
 
 SITE_SUMMARY_SQL = f"""
@@ -127,8 +130,8 @@ shapes AS (
 partners AS (
     SELECT column_name, row_name AS partner, r AS partner_r
     FROM ({CORRELATIONS_SQL}) WHERE row_name != column_name AND r IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY column_name ORDER BY abs(r) DESC, list_position({list(NUMERIC)}, row_name)) = 1)
+    QUALIFY row_number() OVER (PARTITION BY column_name
+        ORDER BY abs(r) DESC, list_position({list(NUMERIC)}, row_name)) = 1)
 SELECT column_name, shapes.n, fullest_bin_n, n_below + n_above AS outliers, skewness, kurtosis,
     partner, partner_r
 FROM shapes

@@ -19,7 +19,8 @@ def ingest_exam_csv(
 
     The delivery is the table `exam_lines`, or the headered CSV files at `csv_path`.
     """
-    stored = ingest(exam_csv.delivered_lines(spark, data_dir, csv_path), Workspace(spark, output_dir))
+    lines = exam_csv.delivered_lines(spark, data_dir, csv_path)
+    stored = ingest(lines, Workspace(spark, output_dir))
     records = stored.records.select(*exam_csv.LINE_KEYS, F.lit("ok").alias("status"), *MEASURES)
     quarantined = stored.quarantine.select(*exam_csv.LINE_KEYS, "status")
     return records.unionByName(quarantined, allowMissingColumns=True)

@@ -40,16 +40,15 @@ def quarantine_invalid_exams(
 
 def seeded_shuffle(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Put the clean exams into a repeatable random order and number them without gaps."""
-    exams = clean_exams(read_table(spark, data_dir, "exams"))
+    exams = _clean_exams(spark, data_dir)
     return shuffle_rows(exams.select("exam_id", LABEL), "exam_id", seed)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the training exams by id and cut each class into five consecutive folds."""
     exams = materialize(_training_exams(spark, data_dir).select("exam_id", LABEL))
-    folds, numbered = run_together(
-        spark, [lambda: plan_folds(exams, "exam_id", LABEL), lambda: number_rows(exams, ["exam_id"])]
-    )
+    steps = [lambda: plan_folds(exams, "exam_id", LABEL), lambda: number_rows(exams, ["exam_id"])]
+    folds, numbered = run_together(spark, steps)
     return folds.assign(numbered)
 
 
@@ -80,7 +79,7 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the scaler on the clean exams, store it and return it as read back."""
-    scaler = Scaler.fit(clean_exams(read_table(spark, data_dir, "exams")), FEATURES)
+    scaler = Scaler.fit(_clean_exams(spark, data_dir), FEATURES)
     return store_scaler(Workspace(spark, output_dir), scaler)
 
 
@@ -91,7 +90,7 @@ def scale_later_exams(
     cutoff: datetime = SCALER_CUTOFF,
 ) -> DataFrame:
     """Store a scaler fitted on the exams received before the cutoff, and apply it to the rest."""
-    exams, workspace = clean_exams(read_table(spark, data_dir, "exams")), Workspace(spark, output_dir)
+    exams, workspace = _clean_exams(spark, data_dir), Workspace(spark, output_dir)
     is_earlier = F.col("received_at") < F.lit(cutoff)
     store_scaler(workspace, Scaler.fit(exams.filter(is_earlier), FEATURES))
     later = exams.filter(~is_earlier).select("exam_id", *FEATURES)
@@ -107,11 +106,15 @@ def write_feature_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the clean exams' standardized features, labels and scaler, and load them paired."""
-    exams, workspace = clean_exams(read_table(spark, data_dir, "exams")), Workspace(spark, output_dir)
+    exams, workspace = _clean_exams(spark, data_dir), Workspace(spark, output_dir)
     store_features(workspace, exams, ["exam_id"], FEATURES, LABEL)
     return load_features(workspace, FEATURES, LABEL)
 
 
+def _clean_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_exams(read_table(spark, data_dir, "exams"))
+
+
 def _training_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_exams(read_table(spark, data_dir, "exams"))
 

@@ -53,7 +53,9 @@ FROM training
 
 SCALER_SQL = f"""
 WITH {CLEAN}
-SELECT column_name AS feature, {_SCALER} FROM {long_form("clean", FEATURES)} GROUP BY 1
+SELECT column_name AS feature, {_SCALER}
+FROM unnest({list(FEATURES)}) listed(column_name)
+LEFT JOIN {long_form("clean", FEATURES)} USING (column_name) GROUP BY 1
 """
 
 FOLD_SCALERS_SQL = f"""

@@ -72,7 +72,7 @@ def append_metrics_history(
     """
     runs, workspace = read_table(spark, data_dir, "runs"), Workspace(spark, output_dir)
     measured = metrics(rank_scores(read_table(spark, data_dir, "predictions")))
-    results = materialize(runs.select("run_id", "model_name", "started_at").join(measured, "run_id"))
+    results = materialize(runs.drop("params").join(measured, "run_id"))
     is_earlier = F.col("started_at") < F.lit(cutoff)
     selections = [
         results.filter(is_earlier),

@@ -34,12 +34,13 @@ def store_latest_models(
     workspace = Workspace(spark, output_dir)
     saved = read_table(spark, data_dir, "saved_models")
     store_model_rows(workspace, saved.withColumn("model_name", F.col("kind")))
-    return read_model_rows(workspace).filter("model_name = kind").selectExpr(
+    stored = read_model_rows(workspace).filter("model_name = kind")
+    return stored.selectExpr(
         "kind",
         "model_id",
         "array_join(inputs.feature, ',') AS input_schema",
-        """aggregate(layers, bigint(size(weights)),
-            (total, layer) -> total + size(flatten(layer.kernel)) + size(layer.bias)) AS n_weights""",
+        """aggregate(layers, bigint(size(weights)), (total, layer) ->
+            total + size(flatten(layer.kernel)) + size(layer.bias)) AS n_weights""",
         "bigint(size(flatten(trees))) AS n_nodes",
     )
 

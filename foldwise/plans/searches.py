@@ -16,7 +16,9 @@ from foldwise.runtime import task_count
 from foldwise.sources.tables import read_table
 
 
-def sample_search_trials(spark: SparkSession, data_dir: str, trials: int = TRIAL_BUDGET) -> DataFrame:
+def sample_search_trials(
+    spark: SparkSession, data_dir: str, trials: int = TRIAL_BUDGET
+) -> DataFrame:
     """Draw the configurations that fill each recorded search fold's budget of trials."""
     folds = read_table(spark, data_dir, "trials").groupBy("search_id", "fold")
     tried = folds.agg(F.count("*").alias("tried"))

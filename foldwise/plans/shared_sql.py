@@ -68,7 +68,10 @@ METRIC_COLUMNS = 'accuracy, "precision", recall, f1_score, roc_auc'
 
 def long_form(source: str, columns: Sequence[str], keep: str = "") -> str:
     """A subquery with one row per input row and column: `column_name`, `x` and the kept columns."""
-    selects = (f"SELECT '{name}' column_name, {name}::DOUBLE x, {keep} FROM {source}" for name in columns)
+    selects = (
+        f"SELECT '{name}' AS column_name, {name}::DOUBLE AS x, {keep} FROM {source}"
+        for name in columns
+    )
     return f"({' UNION ALL '.join(selects)})"
 
 

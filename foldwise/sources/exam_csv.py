@@ -58,9 +58,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The CSV files at a path as a line table; files are numbered in the order of their paths."""
     lines = read_folder(spark, path)
     paths = materialize(lines.filter("line_no = 1").select("file_path"))
-    files = number_rows(paths, ["file_path"], name="file_id")
-    return lines.join(files, "file_path").selectExpr(
-        "shiftleft(file_id, 32) + line_no AS line_id", "file_id", "line_no", "line_text", "file_path"
+    files = materialize(number_rows(paths, ["file_path"], name="file_id"))
+    return (
+        lines.join(broadcast_if_small(files), "file_path")
+        .withColumn("line_id", F.expr("shiftleft(file_id, 32) + line_no"))
+        .select(*LINE_KEYS, "line_text", "file_path")
     )
 
 
@@ -115,7 +117,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
     Any text makes it 'string'; otherwise a gap or a decimal point makes it 'double'.
     """
-    field = F.col("field")
+    field, if_full_width = F.col("field"), f"IF(size(fields) = {len(MEASURES)}, fields, NULL)"
     fields = (
         lines.filter("line_no != 1")
         .select(
@@ -123,7 +125,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
             F.col("line_text").rlike(_RECORD).alias("all_numbers"),
             F.split("line_text", ",").alias("fields"),
         )
-        .selectExpr("*", f"posexplode(IF(size(fields) = {len(MEASURES)}, fields, NULL)) (at, field)")
+        .selectExpr("*", f"posexplode({if_full_width}) AS (at, field)")
     )
     return (
         fields.groupBy("file_id", F.expr("at + 1").alias("field_no"))

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.learning.models import MODEL_SCHEMA, Model
 from foldwise.learning.scoring import OUTPUT_SCHEMA
@@ -29,9 +30,10 @@ def store_model_rows(workspace: Workspace, models: DataFrame) -> None:
 
     The models of other names stay untouched, and the order of calls does not matter.
     """
+    typed_inputs = F.transform("inputs.feature", lambda name: F.format_string("`%s` double", name))
     offered = models.select(
-        *small_table(workspace.spark, [], _NAMED_MODEL).columns,
-        F.expr("array_join(transform(inputs, x -> '`' || x.feature || '` double'), ', ') input_schema"),
+        *StructType.fromDDL(_NAMED_MODEL).names,
+        F.array_join(typed_inputs, ", ").alias("input_schema"),
         F.lit(OUTPUT_SCHEMA).alias("output_schema"),
         folder_key("model_name").alias("model_key"),
     )

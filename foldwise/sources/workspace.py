@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldwise.functions.columns import quoted
 from foldwise.runtime import new_folder, small_table
 
 _OPTIONS = {
@@ -28,8 +30,14 @@ class Workspace:
 
     def exists(self, name: str) -> bool:
         """Whether anything is stored under the name."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        file_system, path = self._locate(name)
+        return file_system.exists(path)
+
+    def children(self, name: str) -> list[str]:
+        """The names of a table's sub-folders."""
+        file_system, path = self._locate(name)
+        entries = file_system.listStatus(path) if file_system.exists(path) else ()
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def is_complete(self, name: str) -> bool:
         """Whether a `replace` of the table ran to its end."""
@@ -42,9 +50,11 @@ class Workspace:
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         reader = self.spark.read.options(mode="FAILFAST", **_OPTIONS[form])
         rows = reader.load(self.path(name), form, struct)
-        return rows.select(*(f"`{column}`" for column in struct.names)) if struct else rows
+        return rows.select(*map(quoted, struct.names)) if struct else rows
 
-    def read_or_empty(self, name: str, schema: str | StructType, form: str = "parquet") -> DataFrame:
+    def read_or_empty(
+        self, name: str, schema: str | StructType, form: str = "parquet"
+    ) -> DataFrame:
         """Like `read`, for a table that its first write creates."""
         if self.exists(name):
             return self.read(name, schema, form)
@@ -68,6 +78,11 @@ class Workspace:
         """Add rows to the table."""
         rows.write.parquet(self.path(name), "append")
 
+    def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path, which PySpark has no wrapper for."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
 
 def folder_key(name: str) -> Column:
     """A safe folder name for any text in the column `name`.

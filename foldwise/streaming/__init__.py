@@ -1,5 +1,6 @@
 """Jobs that follow a growing table with Structured Streaming.
 
 Each one processes whatever has arrived since its last run in the same output folder and returns
-the result so far. None uses a watermark: a row counts however late it comes.
+the result so far, or keeps following the table if given a `poll` interval. None uses a watermark:
+a row counts however late it comes.
 """

@@ -13,13 +13,13 @@ from foldwise.sources.feature_tables import SCALER_TABLE
 from foldwise.sources.model_store import newest_models
 from foldwise.sources.tables import read_table, stream_table
 from foldwise.sources.workspace import Workspace
-from foldwise.streaming.sinks import append_rows, rewrite_table, upsert_rows
+from foldwise.streaming.sinks import StreamedTable
 
 _DAY_SECONDS = 24 * 60 * 60
 
 
 def stream_ingest_exam_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Parse and clean arriving CSV lines, and return the clean table so far.
 
@@ -38,12 +38,13 @@ def stream_ingest_exam_csv(
             "IF(reason IS NULL, 'clean', 'quarantine') AS outcome",
         )
     )
-    stored = append_rows(sorted_lines, Workspace(spark, output_dir), "ingested", ["outcome"])
+    table = StreamedTable(Workspace(spark, output_dir), "ingested", poll)
+    stored = table.append(sorted_lines, partition_by=["outcome"])
     return stored.filter("outcome = 'clean'").select("line_id", "file_id", *MEASURES)
 
 
 def stream_daily_cleaning_audit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Keep each UTC day's exam counts current: before cleaning, after it, and over a day late.
 
@@ -60,19 +61,25 @@ def stream_daily_cleaning_audit(
             F.expr(f"count_if({delay} > {_DAY_SECONDS * 1_000_000}) AS n_late"),
         )
     )
-    return upsert_rows(days, Workspace(spark, output_dir), "daily_cleaning_audit", ["exam_day"])
+    table = StreamedTable(Workspace(spark, output_dir), "daily_cleaning_audit", poll)
+    return table.upsert(days, ["exam_day"])
 
 
 def stream_scaler_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Keep the stored scaler current; the state is a few running moments per feature."""
     statistics = scaler_statistics(clean_exams(stream_table(spark, data_dir, "exams")), FEATURES)
-    return rewrite_table(statistics, Workspace(spark, output_dir), SCALER_TABLE).filter("n > 0")
+    table = StreamedTable(Workspace(spark, output_dir), SCALER_TABLE, poll)
+    return table.rewrite(statistics).filter("n > 0")
 
 
 def stream_score_exams(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, kind: str = LOGISTIC
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    poll: str | None = None,
+    kind: str = LOGISTIC,
 ) -> DataFrame:
     """Score each arriving exam with the newest saved model of a kind, or say why it cannot be."""
     candidates = read_table(spark, data_dir, "saved_models").filter(F.col("kind") == kind)
@@ -92,4 +99,4 @@ def stream_score_exams(
         "IF(status = 'scored', score, NULL) AS score",
         "IF(status = 'scored', prediction, NULL) AS prediction",
     )
-    return append_rows(results, Workspace(spark, output_dir), "scored_exams")
+    return StreamedTable(Workspace(spark, output_dir), "scored_exams", poll).append(results)

@@ -4,7 +4,9 @@ from foldwise.plans.preprocessing_sql import SCALER_SQL
 from foldwise.plans.scoring_sql import MODEL_INPUTS
 from foldwise.plans.shared_sql import CELLS, COMPLETE, KEPT, PARSED_LINES, RATES, VALID
 
-CLEAN_RECORDS_SQL = f"WITH {PARSED_LINES} SELECT * EXCLUDE (line_no, status) FROM parsed WHERE {VALID}"
+CLEAN_RECORDS_SQL = f"""
+WITH {PARSED_LINES} SELECT * EXCLUDE (line_no, status) FROM parsed WHERE {VALID}
+"""
 
 DAILY_CLEANING_COUNTS_SQL = f"""
 SELECT make_timestamp(epoch_us(coalesce(taken_at, received_at)))::DATE AS exam_day,

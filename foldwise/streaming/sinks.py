@@ -1,52 +1,87 @@
 """Exactly-once ways for a stream to keep a workspace table current."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from foldwise.runtime import materialize
 from foldwise.sources.workspace import Workspace
 
+BATCHES_PER_SNAPSHOT = 32
 
-def append_rows(
-    stream: DataFrame, workspace: Workspace, name: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the new rows through Spark's file sink, whose log hides files of unfinished batches."""
-    writer = stream.writeStream.format("parquet").option("path", workspace.path(name))
-    _catch_up(writer.partitionBy(*partition_by), workspace, name)
-    return workspace.read_or_empty(name, stream.schema)
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def rewrite_table(stream: DataFrame, workspace: Workspace, name: str) -> DataFrame:
-    """Replace the table after every batch, for an aggregate with a small, fixed number of rows."""
+@dataclass(frozen=True)
+class StreamedTable:
+    """A table fed by a stream, with that stream's checkpoint beside it.
 
-    def write(result: DataFrame, _: int) -> None:
-        workspace.replace(name, result.repartition(1))
-
-    _catch_up(stream.writeStream.outputMode("complete").foreachBatch(write), workspace, name)
-    return workspace.read_or_empty(name, stream.schema)
-
-
-def upsert_rows(
-    stream: DataFrame, workspace: Workspace, name: str, keys: Sequence[str]
-) -> DataFrame:
-    """Store only the rows that each batch changed, and return every key's latest version.
-
-    A batch has a partition of its own, so replaying it after a crash replaces its first attempt.
+    Each method processes the input that the checkpoint has not seen and returns the table. With
+    `poll`, an interval such as "1 minute", it keeps following the input until it is stopped.
     """
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        workspace.replace(f"{name}/batch_id={batch_id}", changed)
-
-    _catch_up(stream.writeStream.outputMode("update").foreachBatch(write), workspace, name)
-    versions = workspace.read_or_empty(name, f"{stream.schema.toDDL()}, batch_id bigint")
-    values = F.struct(*(column for column in stream.columns if column not in keys))
-    latest = versions.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("latest"))
-    return latest.select(*keys, "latest.*")
-
-
-def _catch_up(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
-    """Process all input that the table's checkpoint has not seen, then stop."""
-    resumable = writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
-    resumable.trigger(availableNow=True).start().awaitTermination()
+    workspace: Workspace
+    name: str
+    poll: str | None = None
+
+    def append(self, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add new rows through Spark's file sink, whose log hides the files of a broken batch."""
+        writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
+        self._run(writer.option("path", self.workspace.path(self.name)))
+        return self.workspace.read_or_empty(self.name, stream.schema)
+
+    def rewrite(self, stream: DataFrame) -> DataFrame:
+        """Replace the table after every batch, for an aggregate with a few rows at most."""
+
+        def write(result: DataFrame, _: int) -> None:
+            self.workspace.replace(self.name, result.repartition(1))
+
+        self._run(stream.writeStream.outputMode("complete").foreachBatch(write))
+        return self.workspace.read_or_empty(self.name, stream.schema)
+
+    def upsert(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Store only the rows that each batch changed, and return every key's latest version.
+
+        A batch has a partition of its own, so replaying it after a crash replaces its first
+        attempt. Now and then a batch stores all keys, and readers go back no further than that.
+        """
+        schema = f"{stream.schema.toDDL()}, batch_id bigint"
+        values = F.struct(*(column for column in stream.columns if column not in keys))
+
+        def as_of(batch_id: int) -> DataFrame:
+            snapshot = batch_id - batch_id % BATCHES_PER_SNAPSHOT
+            return (
+                self.workspace.read_or_empty(self.name, schema)
+                .filter(F.col("batch_id").between(snapshot, batch_id))
+                .groupBy(*keys)
+                .agg(F.max_by(values, "batch_id").alias("latest"))
+                .select(*keys, "latest.*")
+            )
+
+        def write(rows: DataFrame, batch_id: int) -> None:
+            if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
+                rows = materialize(rows)
+                rows = rows.unionByName(as_of(batch_id - 1).join(rows, list(keys), "left_anti"))
+            self.workspace.replace(f"{self.name}/batch_id={batch_id}", rows)
+
+        self._run(stream.writeStream.outputMode("update").foreachBatch(write))
+        stored = (int(name.partition("=")[2]) for name in self.workspace.children(self.name))
+        return as_of(max(stored, default=0))
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        """State grows with the keys, so it is kept on disk unless the session chose otherwise."""
+        conf = self.workspace.spark.conf
+        trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
+        writer.option("checkpointLocation", self.workspace.path(f"checkpoints/{self.name}"))
+        if is_unset := conf.get(_STATE_STORE_SETTING, None) is None:
+            conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
+        try:
+            query = writer.trigger(**trigger).start()
+        finally:
+            if is_unset:
+                conf.unset(_STATE_STORE_SETTING)
+        query.awaitTermination()

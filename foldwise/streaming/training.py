@@ -11,11 +11,11 @@ from foldwise.operators.evaluation import confusion_counts
 from foldwise.runs import PREDICTION_KEY, usable_predictions
 from foldwise.sources.tables import stream_table
 from foldwise.sources.workspace import Workspace
-from foldwise.streaming.sinks import upsert_rows
+from foldwise.streaming.sinks import StreamedTable
 
 
 def stream_run_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Keep each run's confusion counts and rates current.
 
@@ -27,15 +27,16 @@ def stream_run_metrics(
     )
     fresh = arriving.mapInArrow(_thin_copies, arriving.schema).dropDuplicates(list(PREDICTION_KEY))
     runs = confusion_counts(fresh, ["run_id"]).selectExpr("*", *CONFUSION_RATES)
-    return upsert_rows(runs, Workspace(spark, output_dir), "run_metrics", ["run_id"])
+    return StreamedTable(Workspace(spark, output_dir), "run_metrics", poll).upsert(runs, ["run_id"])
 
 
 def stream_early_stopping(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, poll: str | None = None
 ) -> DataFrame:
     """Keep each execution's stop decision and best epoch current; a late epoch may revise them."""
     decisions = stopping_points(stream_table(spark, data_dir, "epoch_logs")).drop("stale_epochs")
-    return upsert_rows(decisions, Workspace(spark, output_dir), "early_stopping", EXECUTION_KEY)
+    table = StreamedTable(Workspace(spark, output_dir), "early_stopping", poll)
+    return table.upsert(decisions, EXECUTION_KEY)
 
 
 def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

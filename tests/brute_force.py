@@ -38,8 +38,8 @@ def logistic(features, targets, c=math.inf, l1_ratio=0.0):
     rate = 1 / (np.linalg.norm(inputs, 2) ** 2 / 4 + 1 / c)
     point = np.zeros(inputs.shape[1])
     for _ in range(200_000):
-        gradient = inputs.T @ (sigmoid(inputs @ point) - targets) + (1 - l1_ratio) * penalized * point
-        moved = point - rate * gradient
+        gradient = inputs.T @ (sigmoid(inputs @ point) - targets)
+        moved = point - rate * (gradient + (1 - l1_ratio) * penalized * point)
         moved = np.sign(moved) * np.maximum(abs(moved) - rate * l1_ratio * penalized, 0)
         if abs(moved - point).max() < 1e-10:
             return moved

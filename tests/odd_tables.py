@@ -44,7 +44,13 @@ SCHEMAS = {
         "margin": DOUBLE,
         "scored_at": TIME,
     },
-    "trials": {"trial_id": LONG, "search_id": LONG, "fold": INT, "started_at": TIME, "params": PARAMS},
+    "trials": {
+        "trial_id": LONG,
+        "search_id": LONG,
+        "fold": INT,
+        "started_at": TIME,
+        "params": PARAMS,
+    },
     "epoch_logs": {
         "trial_id": LONG,
         "execution": INT,
@@ -68,7 +74,7 @@ SCHEMAS = {
 }
 
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
-AWKWARD_NAMES = ["svm", "SVM", "svm ", "a/b=50%", "r\u00e9seau", "re\u0301seau", "", "_" * 400, "007"]
+AWKWARD_NAMES = ["svm", "SVM", "svm ", "a/b=50%", "caf\u00e9", "cafe\u0301", "", "_" * 400, "007"]
 GOOD_LINE = "52,1,2,128,205,0,1,171,0,0.4,2,1,2,1"
 
 
@@ -78,7 +84,10 @@ def write(folder, name, rows, part=None):
     if part is not None:
         path.mkdir(exist_ok=True)
         path /= f"part-{part}.parquet"
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    unfinished = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(records, schema), unfinished)
+    unfinished.rename(path)
     return str(folder)
 
 
@@ -97,7 +106,7 @@ def tables():
         "predictions": _predictions(random),
         "trials": _trials(random),
         "epoch_logs": _epoch_logs(random),
-        "experiments": [(3, "svm", NEW_YEAR), (40, "unused", None), (-2, "r\u00e9seau", NEW_YEAR)],
+        "experiments": [(3, "svm", NEW_YEAR), (40, "unused", None), (-2, "caf\u00e9", NEW_YEAR)],
         "model_configs": [(name, NEW_YEAR, text) for name, text in _configs().items()],
         "saved_models": _saved_models(random),
     }
@@ -136,7 +145,8 @@ def _exams(random):
         (site, change), delay = exams[at], delays[at % len(delays)]
         received = datetime(2024, 10, 1, tzinfo=UTC) + timedelta(hours=len(rows) - 250)
         taken = None if delay is None else received - delay
-        rows.append((len(rows) * 3 - 20, site, taken, received, *(measures(random) | change).values()))
+        exam = measures(random) | change
+        rows.append((len(rows) * 3 - 20, site, taken, received, *exam.values()))
     return rows
 
 
@@ -164,7 +174,8 @@ def _exam_lines(random):
 
 
 def _runs():
-    params = [[("C", "0.1"), ("class_weight", None)], None, [], [("note", 'a "b"\n\\c'), ("C", "1")]]
+    quoted = [("note", 'a "b"\n\\c'), ("C", "1")]
+    params = [[("C", "0.1"), ("class_weight", None)], None, [], quoted]
     experiments = [*AWKWARD_NAMES, None]
     return [
         (
@@ -215,7 +226,8 @@ def _trials(random):
     names += ["units_", "my_units_3", "dropout_" + "9" * 31, "batch_size"]
     rows = []
     for trial_id in range(1, 121):
-        params = [(name, random.choice(["16", "32", None])) for name in names if random.random() < 0.8]
+        present = (name for name in names if random.random() < 0.8)
+        params = [(name, random.choice(["16", "32", None])) for name in present]
         params += [("num_layers", depths[trial_id % len(depths)])] * (trial_id % 13 > 0)
         search_fold = (0, 0) if trial_id % 3 else (trial_id // 30, trial_id % 5)
         rows.append((trial_id, *search_fold, NEW_YEAR, {3: None, 6: []}.get(trial_id, params)))
@@ -245,6 +257,7 @@ def _configs():
     def entry(kind, **params):
         return {"model": kind, "params": params}
 
+    accented = {"\u00e9 .": ["1", "", "[x"]}
     sound = {
         "main": {
             "logistic": entry("logistic", C=[0.001, 1], l1_ratio=[0.5]),
@@ -255,7 +268,7 @@ def _configs():
             "trees": entry("boosted_trees", n_estimators=[1, 3], max_depth=[2, 1], subsample=[0.7])
         },
         "scalars": {
-            "": entry("svm", b=[1, 1, -2.5e-7, 1e300], B=[True, None], **{"\u00e9 .": ["1", "", "[x"]}),
+            "": entry("svm", b=[1, 1, -2.5e-7, 1e300], B=[True, None], **accented),
             "texts": entry("logistic", a=["null", "NaN", 'q"\\\n', "\U0001f600", False]),
             "wide": entry("svm", x=list(range(40)), y=list(range(30))),
         },
@@ -277,9 +290,10 @@ def _configs():
         },
         "cleared": {},
     }
-    broken = ["", " \n", "null", "[]", "7", '"{}"', '{"a": {', "{} x", "{} {}", "{}, {}", "{'a': 1}"]
+    broken = ["", " \n", "null", "[]", "7", '"{}"', '{"a": {', "{'a': 1}"]
+    broken += ["{} x", "{} {}", "{}, {}", '{}, "x"] y']
     texts = {name: json.dumps(config, indent=1) for name, config in sound.items()}
-    return texts | {f"broken {at}": text for at, text in enumerate([*broken, '{}, "x"] y'])}
+    return texts | {f"broken {at}": text for at, text in enumerate(broken)}
 
 
 def _saved_models(random):
@@ -307,7 +321,8 @@ def _saved_models(random):
         ("network", [], [], [], layers(6, 3, 1)),
         ("network", [], [], [], layers(1)),
     ]
+    inputs = ([(name, 1.0, 4.0) for name in random.permutation(FEATURES)] for _ in bodies)
     return [
-        (at, kind, NEW_YEAR, [(name, 1.0, 4.0) for name in random.permutation(FEATURES)], 0.25, *body)
-        for at, (kind, *body) in enumerate(bodies)
+        (model_id, kind, NEW_YEAR, next(inputs), 0.25, *body)
+        for model_id, (kind, *body) in enumerate(bodies)
     ]

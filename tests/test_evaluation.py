@@ -43,7 +43,7 @@ def test_area_bounds_enclose_the_exact_area(spark, odd_dir, odd_runs):
 
 
 def test_a_heavy_run_is_reduced_to_bins(spark):
-    rows = spark.range(300_000).selectExpr("0 AS run", "id / 300000 AS score", "int(id % 2) AS label")
+    rows = spark.range(300_000).selectExpr("0 AS run", "id / 3e5 AS score", "id % 2 AS label")
     sketch = sketch_scores(rows, ["run"])
     bounds = auc_bounds(sketch, ["run"]).first()
     assert sketch.count() <= 4097

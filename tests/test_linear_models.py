@@ -27,8 +27,8 @@ def out_of_fold_scores(exams, scale_per_fold):
     for fold in range(5):
         seen = folds != fold
         inputs = standardized(exams, exams[seen] if scale_per_fold else exams)
-        *weights, intercept = brute_force.logistic(inputs[seen], exams.risk[seen].values, 0.055, 0.8)
-        scores[~seen] = brute_force.sigmoid(inputs[~seen] @ weights + intercept)
+        point = brute_force.logistic(inputs[seen], exams.risk[seen].values, 0.055, 0.8)
+        scores[~seen] = brute_force.sigmoid(inputs[~seen] @ point[:-1] + point[-1])
     return scores
 
 
@@ -99,7 +99,8 @@ def test_sums_over_many_tasks_are_merged_in_a_tree(spark, monkeypatch):
 def test_support_vector_objectives_are_near_their_dual_bound(spark, odd_dir):
     exams, fits = training_frame(odd_dir), frame(training.linear_svm_fit(spark, odd_dir))
     inputs, labels = standardized(exams), exams.risk.values.astype(int)
-    weights = {"none": np.ones(len(labels)), "balanced": len(labels) / 2 / np.bincount(labels)[labels]}
+    balanced = len(labels) / 2 / np.bincount(labels)[labels]
+    weights = {"none": np.ones(len(labels)), "balanced": balanced}
     for name, fit in fits.groupby("class_weight"):
         costs = 0.125 * weights.pop(name)
         objective = brute_force.svm_objective(inputs, labels, costs, coefficients(fit))
@@ -108,9 +109,9 @@ def test_support_vector_objectives_are_near_their_dual_bound(spark, odd_dir):
     assert not weights
 
 
-@pytest.mark.parametrize("label", ["id >= 60", "id % 17 = 0", "id = 5"], ids=["apart", "noise", "one"])
+@pytest.mark.parametrize("label", ["id >= 60", "id % 17 = 0", "id = 5"])
 def test_support_vectors_of_degenerate_classes(spark, label):
-    rows = spark.range(120).selectExpr("id", "id AS a", "id % 2 AS b", "1 AS c", f"int({label}) AS y")
+    rows = spark.range(120).selectExpr("id", "id a", "id % 2 b", "1 c", f"int({label}) y")
     with TrainingSet.standardize(rows, "id", ["a", "b", "c"], "y") as data:
         models = fit_svms(data, [Fit(SvmSettings(0.01)), Fit(SvmSettings(10))])
         table = frame(data.rows)
@@ -122,7 +123,8 @@ def test_support_vectors_of_degenerate_classes(spark, label):
 
 def test_calibrated_predictions(spark, small_dir):
     found = frame(training.calibrated_svm_predictions(spark, small_dir), "exam_id")
-    baseline = brute_force.pairwise_auc(found.risk, out_of_fold_scores(training_frame(small_dir), False))
+    logistic_scores = out_of_fold_scores(training_frame(small_dir), scale_per_fold=False)
+    baseline = brute_force.pairwise_auc(found.risk, logistic_scores)
     assert (found.prediction == (found.margin > 0)).all()
     assert found.score.mean() == pytest.approx(found.risk.mean(), abs=0.02)
     assert brute_force.pairwise_auc(found.risk, found.score) > baseline - 0.02
@@ -156,6 +158,7 @@ def test_every_run_gets_its_own_sigmoid(spark, odd_dir, limit):
         if run.margin.nunique() == 1:
             assert (fit.platt_a, fit.platt_b) == (None, None)
         else:
-            targets = np.where(run.risk, 1 - 1 / (fit.positives + 2), 1 / (fit.n - fit.positives + 2))
+            negatives = fit.n - fit.positives
+            targets = np.where(run.risk, 1 - 1 / (fit.positives + 2), 1 / (negatives + 2))
             expected = -brute_force.logistic(run[["margin"]].values, targets)
             assert (fit.platt_a, fit.platt_b) == pytest.approx(expected, abs=1e-5)

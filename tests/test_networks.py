@@ -58,7 +58,7 @@ def test_gradients_under_a_dropout_mask_still_come_from_one_loss():
     [batch] = descent.mini_batches(rows, labels, 10)
     masked = gradient_at(weights, batch, (0.5, 0.2))
     nudges = np.eye(len(weights)) * 1e-6
-    hessian = np.array([gradient_at(weights + nudge, batch, (0.5, 0.2)) - masked for nudge in nudges])
+    hessian = [gradient_at(weights + nudge, batch, (0.5, 0.2)) for nudge in nudges] - masked
     np.testing.assert_allclose(hessian, hessian.T, atol=1e-10)
     assert not np.allclose(masked, gradient_at(weights, batch))
 
@@ -88,7 +88,8 @@ def test_averaged_blocks_learn_an_interaction_repeatably(spark):
         unseen = frame(data.predict(first.model).filter("fold = 0"))
     assert first.losses == twin.losses != other.losses and len(first.losses) == 8
     assert (unseen.prediction == unseen.label).mean() > 0.95
-    assert first.best_loss == pytest.approx(brute_force.mean_log_loss(unseen.label, unseen.score), 1e-5)
+    loss = brute_force.mean_log_loss(unseen.label, unseen.score)
+    assert first.best_loss == pytest.approx(loss, rel=1e-5)
 
 
 def test_training_stops_ten_epochs_after_its_best(spark, odd_dir):
@@ -97,7 +98,8 @@ def test_training_stops_ten_epochs_after_its_best(spark, odd_dir):
     held_out = scored[scored.held_out]
     assert (abs(held_out.risk.value_counts() - scored.risk.value_counts() / 5) < 1).all()
     assert set(scored.last_epoch - scored.best_epoch) == {10}
-    assert scored.val_loss[0] == pytest.approx(brute_force.mean_log_loss(held_out.risk, held_out.score))
+    loss = brute_force.mean_log_loss(held_out.risk, held_out.score)
+    assert scored.val_loss[0] == pytest.approx(loss)
     assert brute_force.pairwise_auc(held_out.risk, held_out.score) > 0.7
 
 

@@ -15,7 +15,7 @@ from tests.support import executed_plan, frame, settings, training_frame
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_totals_and_neighbours_cross_the_slices_of_a_hot_null_key(spark, descending):
-    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, NULL, id % 100) AS team", "id", "id % 7 AS x")
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, NULL, id % 100) team", "id", "id % 7 x")
     with settings(spark, {ROWS_PER_TASK_SETTING: 200}):
         light, heavy = order_groups(rows, ["team"], ["id"], descending)
     assert heavy.rows.groupBy("_slice").count().agg(F.max("count")).first()[0] < 300
@@ -41,7 +41,8 @@ def test_a_shuffle_depends_on_the_seed_and_not_on_the_layout(spark):
     first = frame(shuffle_rows(rows, "id"), "id").pos
     assert sorted(first) == list(range(4000))
     assert abs(np.corrcoef(first, first.index)[0, 1]) < 5 / 4000**0.5
-    assert first.equals(frame(shuffle_rows(rows.orderBy(F.desc("id")).repartition(3), "id"), "id").pos)
+    rearranged = rows.orderBy(F.desc("id")).repartition(3)
+    assert first.equals(frame(shuffle_rows(rearranged, "id"), "id").pos)
     assert not first.equals(frame(shuffle_rows(rows, "id", seed=1), "id").pos)
 
 

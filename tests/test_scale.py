@@ -1,4 +1,4 @@
-"""What keeps the jobs working on a large cluster: pruned scans, few shuffles, guarded broadcasts."""
+"""What a large cluster depends on: pruned scans, few shuffles, guarded broadcasts."""
 
 from types import SimpleNamespace
 
@@ -31,7 +31,7 @@ def test_linear_scoring_stays_in_the_jvm_without_a_shuffle(spark, small_dir):
 
 
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark):
-    rows = spark.range(0, 300_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id % 999) AS key", "hash(id)")
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id % 999) key", "hash(id)")
     lookup = spark.range(999).withColumnRenamed("id", "key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "BroadcastHashJoin" in executed_plan(rows.join(broadcast_if_small(lookup), "key"))

@@ -1,5 +1,8 @@
 """Streams reach the batch result whatever the arrival order, across stops and a crash."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from foldwise.plans.searches_sql import STOPPING_POINTS_SQL
@@ -38,6 +41,34 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, job):
     assert_same_rows(job(spark, data_dir, output), run_sql(sql, data_dir))
 
 
+def test_a_snapshot_carries_the_keys_that_its_batch_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("foldwise.streaming.sinks.BATCHES_PER_SNAPSHOT", 2)
+    arrivals = odd_tables.tables()["exams"]
+    for part in range(4):
+        data_dir = odd_tables.write(tmp_path, "exams", arrivals[part * 100 :][:100], part)
+        result = exams.stream_daily_cleaning_audit(spark, data_dir, tmp_path / "output")
+    assert_same_rows(result, run_sql(results_sql.DAILY_CLEANING_COUNTS_SQL, data_dir))
+
+
+def test_a_polling_stream_follows_its_table_until_stopped(spark, tmp_path):
+    lines = odd_tables.tables()["exam_lines"]
+    data_dir = odd_tables.write(tmp_path, "exam_lines", lines[:50], part=0)
+    with ThreadPoolExecutor() as pool:
+        result = pool.submit(exams.stream_ingest_exam_csv, spark, data_dir, poll="1 second")
+        while not (spark.streams.active or result.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            odd_tables.write(tmp_path, "exam_lines", lines[50:], part=1)
+            # The first wait may end with a poll that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(result.result(), run_sql(results_sql.CLEAN_RECORDS_SQL, data_dir))
+
+
 def test_a_single_file_streams_too(spark, small_dir):
     result = exams.stream_score_exams(spark, small_dir)
     assert_same_rows(result, run_sql(results_sql.NEWEST_LOGISTIC_SCORES_SQL, small_dir))
