@@ -2,62 +2,54 @@
 
 Rows are shuffled into blocks once, by a hash of their id, and checkpointed. A block's content
 therefore depends on neither the input's layout nor the cluster's size, and a lost executor's
-blocks are read again from the shared folder.
+blocks are read again from the shared folder. A pass is a `mapInArrow` over the blocks whose
+partial sums are added up in a tree of `groupBy`s.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import quoted
 from foldwise.runtime import core_count, materialize
 
-# Learners size their waves of fits so that one task's results stay within WAVE_BYTES. No process
-# merges the results of more than FAN_IN tasks.
+# Learners size their waves of fits so that a pass's broadcast and one task's results stay within
+# WAVE_BYTES. No process merges the results of more than FAN_IN tasks.
 WAVE_BYTES = 24 << 20
 FAN_IN = 32
 
-_ROWS_PER_PARTITION = 1_000_000
-_PACKED = "block binary"
+_ROWS_PER_PARTITION = 4_000_000
+_PACKED = "shard int, lane int, arrays binary"
 _PARTIALS = "source int, key string, payload binary"
 
 
 class Block(NamedTuple):
-    """One shard's rows: `features` as a features-by-rows matrix, other `columns` as vectors.
+    """One shard's rows: `features` as a features-by-rows matrix, other `columns` as vectors."""
 
-    With fewer shards than cores, a shard is copied into several lanes that share out the fits.
-    """
-
-    shard: int
-    lane: int
     features: np.ndarray
     columns: Mapping[Hashable, np.ndarray]
+    shard: int = 0
+    lane: int = 0
 
 
 Partials = Iterable[tuple[Hashable, np.ndarray]]
 Kernel = Callable[[Block], Partials]
 
 
-def merge(partials: Partials, combine: np.ufunc = np.add) -> dict[Hashable, np.ndarray]:
-    """Combine the arrays that have the same key, in the order given."""
-    merged = {}
-    for key, values in partials:
-        merged[key] = combine(merged[key], values) if key in merged else values
-    return merged
-
-
 class Blocks:
     """A distributed set of blocks. Close it, or use it in a `with`, to release its cache."""
 
-    def __init__(self, packed: DataFrame, partitions: int, lanes: int) -> None:
+    def __init__(self, packed: DataFrame, partitions: int, lanes: int = 1) -> None:
         self._table = materialize(packed).persist()
         self._partitions = partitions
         self._lanes = lanes
@@ -67,52 +59,55 @@ class Blocks:
         cls,
         rows: DataFrame,
         shards: int,
-        block_rows: int,
+        size: int,
         features: Sequence[str],
         columns: Sequence[str],
         dtype: type = np.float32,
-        lanes: int = 1,
-        prepare: Callable[[Block], Block] | None = None,
     ) -> Self:
-        """Pack rows by their `shard`, a number below `shards`, each in the order of `row_id`.
-
-        A shard holds up to about `block_rows`. `prepare` may change a block before it is stored.
-        """
-        copies = shards * lanes
-        by_size = math.ceil(copies * block_rows / _ROWS_PER_PARTITION)
-        partitions = min(copies, max(core_count(rows.sparkSession), by_size))
+        """Pack `size` rows by their `shard`, a number below `shards`, in the order of `row_id`."""
 
         def to_block(table: pa.Table) -> pa.Table:
             table = table.sort_by("row_id")
-            shard, lane = divmod(table["_copy"][0].as_py(), lanes)
             vectors = {name: table[name].to_numpy() for name in columns}
-            block = Block(shard, lane, feature_matrix(table, features, dtype), vectors)
-            return pa.table(_packed(prepare(block) if prepare else block))
+            matrix = feature_matrix(table, features, dtype)
+            return pa.table(_packed(Block(matrix, vectors, table["shard"][0].as_py())))
 
-        copy = f"explode(sequence(shard * {lanes}, shard * {lanes} + {lanes - 1})) AS _copy"
+        partitions = partitions_for(rows.sparkSession, shards, size)
         packed = (
-            rows.selectExpr(copy, "row_id", *map(quoted, [*features, *columns]))
-            .repartitionById(partitions, "_copy")
-            .groupBy("_copy")
+            rows.select("shard", "row_id", *map(quoted, [*features, *columns]))
+            .repartitionById(partitions, "shard")
+            .groupBy("shard")
             .applyInArrow(to_block, _PACKED)
         )
-        return cls(packed, partitions, lanes)
+        return cls(packed, partitions)
 
     def derive(self, change: Callable[[Block], Block]) -> Self:
-        """A new set made of the changed blocks."""
+        """A new set made of the changed blocks, without a shuffle."""
 
         def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_packed(change(block)) for block in _unpack(batches))
 
         return type(self)(self._table.mapInArrow(changed, _PACKED), self._partitions, self._lanes)
 
+    def in_lanes(self, wanted: int) -> AbstractContextManager[Self]:
+        """If there are fewer blocks than cores, copy each into lanes that share out the fits.
+
+        All lanes together never hold more blocks than there are cores.
+        """
+        lanes = min(wanted, core_count(self._table.sparkSession) // self._partitions)
+        if lanes <= 1:
+            return nullcontext(self)
+        copies = self._table.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+        partitions, partition = self._partitions * lanes, F.col("shard") * lanes + F.col("lane")
+        return type(self)(copies.repartitionById(partitions, partition), partitions, lanes)
+
     def deal(self, costs: Mapping[Hashable, float]) -> list[list[Hashable]]:
-        """Share jobs out among the lanes, the costliest first, each to the least loaded lane."""
+        """Share fits out among the lanes, the costliest first, each to the least loaded lane."""
         shares, loads = [[] for _ in range(self._lanes)], np.zeros(self._lanes)
-        for job in sorted(costs, key=costs.get, reverse=True):
+        for fit in sorted(costs, key=costs.get, reverse=True):
             lane = loads.argmin()
-            shares[lane].append(job)
-            loads[lane] += costs[job]
+            shares[lane].append(fit)
+            loads[lane] += costs[fit]
         return shares
 
     def reduce(self, kernel: Kernel, combine: np.ufunc = np.add) -> dict[Hashable, np.ndarray]:
@@ -149,6 +144,19 @@ class Blocks:
         self.close()
 
 
+def merge(partials: Partials, combine: np.ufunc = np.add) -> dict[Hashable, np.ndarray]:
+    """Combine the arrays that have the same key, in the order given."""
+    merged = {}
+    for key, values in partials:
+        merged[key] = combine(merged[key], values) if key in merged else values
+    return merged
+
+
+def partitions_for(spark: SparkSession, shards: int, size: int) -> int:
+    """Enough partitions to use every core and to keep each one small, but none without a shard."""
+    return min(shards, max(core_count(spark), math.ceil(size / _ROWS_PER_PARTITION)))
+
+
 def feature_matrix(table: pa.Table, features: Sequence[str], dtype: type) -> np.ndarray:
     """The named columns as a features-by-rows matrix; a gap in them is an error."""
     matrix = np.stack([table[name].to_numpy() for name in features]).astype(dtype, copy=False)
@@ -158,18 +166,28 @@ def feature_matrix(table: pa.Table, features: Sequence[str], dtype: type) -> np.
 
 
 def _packed(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+    return pa.record_batch(
+        {
+            "shard": pa.array([block.shard], pa.int32()),
+            "lane": pa.array([block.lane], pa.int32()),
+            "arrays": [pickle.dumps((block.features, block.columns))],
+        }
+    )
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for packed in batch["block"]:
-            yield Block(*pickle.loads(packed.as_buffer()))
+        for shard, lane, arrays in zip(batch["shard"], batch["lane"], batch["arrays"]):
+            yield Block(*pickle.loads(arrays.as_buffer()), shard.as_py(), lane.as_py())
 
 
 def _run_kernel(
     sent: Broadcast, combine: np.ufunc, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A Python worker collects garbage after every task. Walking its imported modules each time
+    # would cost more than most kernels do.
+    if not gc.get_freeze_count():
+        gc.freeze()
     kernel = pickle.loads(sent.value)
     merged = merge((item for block in _unpack(batches) for item in kernel(block)), combine)
     yield _as_partials(TaskContext.get().partitionId(), merged)

@@ -1,7 +1,7 @@
 """Labelled, standardized rows with their folds: what every learner and search is given."""
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from threading import Lock
 from typing import Any, NamedTuple, Self
 
@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import quoted, seeded_choice
-from foldwise.learning.blocks import Block, Blocks
+from foldwise.learning.blocks import Blocks
 from foldwise.learning.models import Model
 from foldwise.learning.scoring import score_by_choice
 from foldwise.operators.folds import FOLDS, Folds, plan_folds
 from foldwise.operators.scaling import Scaler
-from foldwise.runtime import SEED, core_count, run_together
+from foldwise.runtime import SEED, run_together
 
 BLOCK_ROWS = 24_576
 
@@ -91,18 +91,12 @@ class TrainingSet:
                 self._blocks = self.pack()
             return self._blocks
 
-    def pack(
-        self,
-        block_rows: int = BLOCK_ROWS,
-        fits: int = 1,
-        prepare: Callable[[Block], Block] | None = None,
-    ) -> Blocks:
-        """New blocks of at most about `block_rows`, in enough lanes for `fits` to use all cores.
+    def pack(self, block_rows: int = BLOCK_ROWS) -> Blocks:
+        """New blocks of at most about `block_rows` rows; their number is a power of two.
 
         Besides `label` and `fold` they hold `inner_fold`, a second split independent of the first.
         """
         shards = 1 << max(0, math.ceil(self.size / block_rows) - 1).bit_length()
-        lanes = max(1, min(fits, core_count(self.rows.sparkSession) // shards))
         sharded = self.rows.selectExpr(
             "row_id",
             "tinyint(label) AS label",
@@ -112,9 +106,7 @@ class TrainingSet:
             *map(quoted, self.scaler.features),
         )
         columns = ["label", "fold", "inner_fold"]
-        return Blocks.pack(
-            sharded, shards, block_rows, self.scaler.features, columns, lanes=lanes, prepare=prepare
-        )
+        return Blocks.pack(sharded, shards, self.size, self.scaler.features, columns)
 
     def predict(self, model: Model) -> DataFrame:
         """`row_id`, `label` and `fold` with a model's `margin`, `score` and `prediction`."""

@@ -1,9 +1,10 @@
 """Exactly-once ways for a stream to keep a workspace table current."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +14,7 @@ from foldwise.sources.workspace import Workspace
 BATCHES_PER_SNAPSHOT = 32
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -22,11 +23,13 @@ class StreamedTable:
 
     Each method processes the input that the checkpoint has not seen and returns the table. With
     `poll`, an interval such as "1 minute", it keeps following the input until it is stopped.
+    `large_state` is for streams whose state grows with their input and may outgrow memory.
     """
 
     workspace: Workspace
     name: str
     poll: str | None = None
+    large_state: bool = False
 
     def append(self, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add new rows through Spark's file sink, whose log hides the files of a broken batch."""
@@ -66,22 +69,38 @@ class StreamedTable:
             if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
                 rows = materialize(rows)
                 rows = rows.unionByName(as_of(batch_id - 1).join(rows, list(keys), "left_anti"))
-            self.workspace.replace(f"{self.name}/batch_id={batch_id}", rows)
+            self.workspace.replace(self._batch_table(batch_id), rows)
 
         self._run(stream.writeStream.outputMode("update").foreachBatch(write))
-        stored = (int(name.partition("=")[2]) for name in self.workspace.children(self.name))
-        return as_of(max(stored, default=0))
+        return as_of(self._last_batch())
+
+    def _batch_table(self, batch_id: int) -> str:
+        return f"{self.name}/batch_id={batch_id}"
+
+    def _last_batch(self) -> int:
+        """The newest batch that was written to its end."""
+        begun = [int(name.partition("=")[2]) for name in self.workspace.children(self.name)]
+        for batch_id in sorted(begun, reverse=True):
+            if self.workspace.is_complete(self._batch_table(batch_id)):
+                return batch_id
+        return 0
 
     def _run(self, writer: DataStreamWriter) -> None:
-        """State grows with the keys, so it is kept on disk unless the session chose otherwise."""
-        conf = self.workspace.spark.conf
         trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}
         writer.option("checkpointLocation", self.workspace.path(f"checkpoints/{self.name}"))
-        if is_unset := conf.get(_STATE_STORE_SETTING, None) is None:
-            conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
-        try:
+        with _state_on_disk(self.workspace.spark) if self.large_state else nullcontext():
             query = writer.trigger(**trigger).start()
-        finally:
-            if is_unset:
-                conf.unset(_STATE_STORE_SETTING)
         query.awaitTermination()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query started in here keeps its state in RocksDB, unless the session names a store."""
+    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)

@@ -27,7 +27,8 @@ def stream_run_metrics(
     )
     fresh = arriving.mapInArrow(_thin_copies, arriving.schema).dropDuplicates(list(PREDICTION_KEY))
     runs = confusion_counts(fresh, ["run_id"]).selectExpr("*", *CONFUSION_RATES)
-    return StreamedTable(Workspace(spark, output_dir), "run_metrics", poll).upsert(runs, ["run_id"])
+    table = StreamedTable(Workspace(spark, output_dir), "run_metrics", poll, large_state=True)
+    return table.upsert(runs, ["run_id"])
 
 
 def stream_early_stopping(
@@ -35,7 +36,7 @@ def stream_early_stopping(
 ) -> DataFrame:
     """Keep each execution's stop decision and best epoch current; a late epoch may revise them."""
     decisions = stopping_points(stream_table(spark, data_dir, "epoch_logs")).drop("stale_epochs")
-    table = StreamedTable(Workspace(spark, output_dir), "early_stopping", poll)
+    table = StreamedTable(Workspace(spark, output_dir), "early_stopping", poll, large_state=True)
     return table.upsert(decisions, EXECUTION_KEY)
 
 

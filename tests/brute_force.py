@@ -7,7 +7,7 @@ import numpy as np
 
 
 def sigmoid(margins):
-    return 1 / (1 + np.exp(-margins))
+    return np.exp(-np.logaddexp(0, -margins))
 
 
 def pairwise_auc(labels, scores):

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.joins import broadcast_if_small
 from foldwise.plans import evaluation, exploration, preprocessing, scoring
 from foldwise.runtime import BROADCAST_BYTES_SETTING, new_folder, shared_folder
@@ -46,6 +47,18 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark):
     assert "skew=true" in executed_plan(joined)
 
 
+def test_blocks_outlive_their_cache_and_their_source(spark, tmp_path):
+    source = str(tmp_path / "rows")
+    spark.range(1000).selectExpr("id", "id AS x", "id % 2 AS y").write.parquet(source)
+    data = TrainingSet.standardize(spark.read.parquet(source), "id", ["x"], "y")
+    with data.pack(block_rows=100) as blocks:
+        before = blocks.reduce(lambda block: [(block.shard, block.features.sum())])
+        spark.catalog.clearCache()
+        spark.range(0).write.parquet(source, "overwrite")
+        assert blocks.reduce(lambda block: [(block.shard, block.features.sum())]) == before
+    assert len(before) == 16
+
+
 def test_new_folders_lie_in_the_shared_one(spark):
     assert new_folder(spark).startswith(shared_folder(spark) + "/")
     assert new_folder(spark) != new_folder(spark)
