@@ -152,6 +152,19 @@ def merge(partials: Partials, combine: np.ufunc = np.add) -> dict[Hashable, np.n
     return merged
 
 
+def waves[T](fits: Iterable[T], size_in_bytes: Callable[[T], int]) -> Iterator[list[T]]:
+    """Consecutive runs of fits that take at most WAVE_BYTES together."""
+    wave, size = [], 0
+    for fit in fits:
+        if wave and size + size_in_bytes(fit) > WAVE_BYTES:
+            yield wave
+            wave, size = [], 0
+        wave.append(fit)
+        size += size_in_bytes(fit)
+    if wave:
+        yield wave
+
+
 def partitions_for(spark: SparkSession, shards: int, size: int) -> int:
     """Enough partitions to use every core and to keep each one small, but none without a shard."""
     return min(shards, max(core_count(spark), math.ceil(size / _ROWS_PER_PARTITION)))

@@ -17,6 +17,8 @@ from foldwise.operators.scaling import Scaler
 from foldwise.runtime import SEED, run_together
 
 BLOCK_ROWS = 24_576
+# A fold number that no row has, for holding nothing out.
+NO_FOLD = -1
 
 
 class Fit(NamedTuple):
