@@ -13,6 +13,7 @@ from foldwise.exams import scorable_exams
 from foldwise.learning.random_search import SearchBudget
 from foldwise.learning.scoring import score
 from foldwise.operators.trials import TRIAL_BUDGET
+from foldwise.plans.ingestion import audit_csv_folder
 from foldwise.runtime import build_session
 from foldwise.sources.exam_csv import read_lines, well_formed_records
 from foldwise.sources.model_configs import load_grids, read_config_files
@@ -53,6 +54,11 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check the header and the lines of each CSV file."""
+    return Workspace(spark, args.output).replace("reports/files", audit_csv_folder(spark, args.csv))
+
+
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean, profile and standardize CSV files."""
     return prepare(read_lines(spark, args.csv), Workspace(spark, args.output))
@@ -103,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         _study: ("--csv", "--config", "--trials", "--study-id"),
+        _audit: ("--csv",),
         _prepare: ("--csv",),
         _classical: ("--config",),
         _network: ("--trials",),

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -61,12 +62,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="foldwise-")
-    if context.getCheckpointDir() is None:
+    if in_use is None or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
