@@ -119,8 +119,12 @@ class TrainingSet:
         return self._predict(models, "fold")
 
     def _predict(self, models: Sequence[Model], choice: str) -> DataFrame:
-        bare = [model.after_scaling() if model.scaler == self.scaler else model for model in models]
-        return score_by_choice(self.rows, bare, choice).drop(*self.scaler.features)
+        """A model with a scaler of its own can only be given rows that are still unscaled."""
+        if all(model.scaler.acts_like(self.scaler) for model in models):
+            models = [model.after_scaling() for model in models]
+        elif not self.scaler.acts_like(Scaler.identity(self.scaler.features)):
+            raise ValueError("these rows were standardized by another scaler than the model's")
+        return score_by_choice(self.rows, models, choice).drop(*self.scaler.features)
 
     def __enter__(self) -> Self:
         return self

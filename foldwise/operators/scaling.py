@@ -59,6 +59,13 @@ class Scaler:
         """The feature names, in order."""
         return [scale.feature for scale in self.scales]
 
+    def acts_like(self, other: Self) -> bool:
+        """Whether both give the same values; a stored model's scaler has lost its counts."""
+        return all(
+            mine._replace(n=None) == theirs._replace(n=None)
+            for mine, theirs in zip(self.scales, other.scales, strict=True)
+        )
+
     def table(self, spark: SparkSession) -> DataFrame:
         """The statistics as a table, one row per feature."""
         return small_table(spark, self.scales, SCALER_SCHEMA)

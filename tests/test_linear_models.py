@@ -8,11 +8,12 @@ from hypothesis import strategies as st
 
 from foldwise.learning.linear import LogisticSettings, SvmSettings, fit_logistic, fit_svms
 from foldwise.learning.newton import logistic_terms, minimize, with_intercept
+from foldwise.learning.scoring import score
 from foldwise.learning.training_set import Fit, TrainingSet
 from foldwise.plans import training
 from foldwise.plans.training import TERMS
 from foldwise.runtime import ROWS_PER_TASK_SETTING
-from foldwise.sources.model_store import load_model
+from foldwise.sources.model_store import load_model, store_models
 from foldwise.sources.workspace import Workspace
 from tests import brute_force, odd_tables
 from tests.support import frame, run_sql, settings, standardized, training_frame
@@ -61,6 +62,18 @@ def test_the_logistic_fit_is_exact_and_stored(spark, odd_dir, tmp_path):
     assert [*stored.weights, stored.intercept] == list(found)
 
 
+def test_a_reloaded_model_is_not_scaled_twice(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id", "id AS x", "int(id + id % 7 * 20 > 160) AS y")
+    with TrainingSet.standardize(rows, "id", ["x"], "y") as data:
+        [model] = fit_logistic(data, [Fit(LogisticSettings())])
+    store_models(Workspace(spark, tmp_path), {"plain": model})
+    reloaded = load_model(Workspace(spark, tmp_path), "plain")
+    expected = frame(score(rows, model), "id").score
+    np.testing.assert_allclose(frame(data.predict(reloaded), "row_id").score, expected)
+    with pytest.raises(ValueError, match="another scaler"):
+        TrainingSet.standardize(rows.filter("id > 9"), "id", ["x"], "y").predict(reloaded)
+
+
 def test_out_of_fold_scores(spark, small_dir):
     exams = training_frame(small_dir)
     found = frame(training.out_of_fold_logistic(spark, small_dir), "exam_id")
