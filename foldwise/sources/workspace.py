@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,19 +64,19 @@ class Workspace:
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), form: str = "parquet"
     ) -> DataFrame:
         """Write the table in place of its earlier version and return it as stored."""
-        rows.write.save(self.path(name), form, "overwrite", list(partition_by), **_OPTIONS[form])
+        _writer(rows, form).save(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         return self.read(name, rows.schema, form)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], form: str = "parquet"
     ) -> None:
         """Write the partitions that `rows` has and leave the others; a retry doubles nothing."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(name), form, "overwrite", list(partition_by), **_OPTIONS[form])
+        writer = _writer(rows, form).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(name), mode="overwrite", partitionBy=list(partition_by))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table."""
-        rows.write.parquet(self.path(name), "append")
+        _writer(rows, "parquet").save(self.path(name), mode="append")
 
     def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
         """Hadoop's file system and path, which PySpark has no wrapper for."""
@@ -92,3 +92,9 @@ def folder_key(name: str) -> Column:
     """
     readable = F.left(F.regexp_replace(name, "[^A-Za-z0-9]+", "_"), F.lit(40))
     return F.coalesce(F.concat(readable, F.lit("-"), F.md5(name)), F.lit("unnamed"))
+
+
+def _writer(rows: DataFrame, form: str) -> DataFrameWriter:
+    """`is_complete` relies on the success marker, which some clusters turn off by default."""
+    marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.format(form).options(**_OPTIONS[form], **marker)
