@@ -28,6 +28,11 @@ class Workspace:
         """Where the table is kept."""
         return f"{self.root}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The path with its scheme, for readers that do not know Spark's default file system."""
+        file_system, path = self._locate(name)
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether anything is stored under the name."""
         file_system, path = self._locate(name)
