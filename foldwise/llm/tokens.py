@@ -2,31 +2,42 @@
 
 import json
 import os
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from foldwise.llm.batches import binary_runs, bounds_of, lists, raw_bytes, slices
+from foldwise.llm.batches import binary_runs, bounds_of, lists, raw_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # Texts that are tokenized together. Each distinct word among them is tokenized only once.
-TOKENIZED_BYTES = 16 << 20
+TOKENIZED_BYTES = 4 << 20
 
-_WORDS_PER_CALL = 64
-_BYTES_PER_CALL = 64 << 10
+# How a byte-level tokenizer splits a text before it merges.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORDS_PER_CALL = 256
 _LAST_WHITE_SPACE = 0x3000
 
 
+class BytePairs(NamedTuple):
+    """A byte-level vocabulary whose ids are in the order of its merges, and its added tokens."""
+
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, which travels with the job, and the id that ends each document."""
 
     definition: str
+    byte_pairs: BytePairs | None
     end_id: int
     dtype: str
 
@@ -34,38 +45,54 @@ class Vocabulary:
     def load(cls, path: str | None = None, end_id: int = 1) -> Self:
         """Read a tokenizer's JSON file, by default `DEFAULT_FILE` in the folder TOKENIZER_DIR."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-        definition = file.read_text(encoding="utf-8")
-        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return cls(definition, end_id, "<u2" if largest < 1 << 16 else "<u4")
+        tokenizer = Tokenizer.from_file(str(file))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        definition = tokenizer.to_str()
+        dtype = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+        return cls(definition, _byte_pairs(json.loads(definition)), end_id, dtype)
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for each whole text, followed by the end id."""
+    """Gives the ids that the tokenizer gives for each whole text, followed by the end id.
+
+    A plain byte-level vocabulary is applied to the distinct words only, and by `tiktoken`. That
+    gives the same ids in a sixth of the time. Any other tokenizer gets the whole texts.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(vocabulary.definition))
+        self._merger = None
+        if vocabulary.byte_pairs:
+            ranks, added = vocabulary.byte_pairs
+            self._merger = tiktoken.Encoding(
+                "own", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added
+            )
+            lengths = [*map(len, ranks), *(len(token.encode()) for token in added)]
+            self._token_bytes = np.bincount([*ranks.values(), *added.values()], lengths).astype(int)
         spaces = filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1)))
         self._may_end_space = np.isin(np.arange(256), [space.encode()[-1] for space in spaces])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's ids."""
-        if self._token_bytes is None:
-            ids, bounds = self._encode(texts)
-        else:
-            ids, bounds = self._encode_by_words(texts)
+        ids, bounds = self._encode_by_words(texts) if self._merger else self._encode(texts)
         return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._vocabulary.definition)
+
+    def _ids(self, text: str) -> np.ndarray:
+        if self._merger:
+            # Its pattern matcher gives up on about a million white-space characters in a row.
+            with suppress(ValueError):
+                return self._merger.encode_to_numpy(text, allowed_special="all")
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, self._vocabulary.dtype)], []
-        for some in slices(texts, _BYTES_PER_CALL):
-            encoded = self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(one.ids for one in encoded), ids[0].dtype))
-            counts.extend(map(len, encoded))
-        return np.concatenate(ids), bounds_of(counts)
+        ids = list(map(self._ids, texts.to_pylist()))
+        joined = np.concatenate([np.empty(0, np.uint32), *ids], dtype=self._vocabulary.dtype)
+        return joined, bounds_of([len(own) for own in ids])
 
     def _is_seam(self, data: np.ndarray) -> np.ndarray:
         """Before and after each byte: does white space begin here after something else?
@@ -95,23 +122,30 @@ class Encoder:
         return lists(ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)))
 
 
-def _token_bytes(definition: dict) -> np.ndarray | None:
-    """The bytes that each id stands for, if the tokenizer is a plain byte-level one."""
+def _byte_pairs(definition: dict) -> BytePairs | None:
+    """The vocabulary as bytes, if nothing but byte-level splitting and merging shapes its ids."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     model = definition["model"]
+    extras = ("dropout", "end_of_word_suffix", "continuing_subword_prefix")
     is_plain = (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
+        and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and model.get("type") == "BPE"
-        and not (model["end_of_word_suffix"] or model["continuing_subword_prefix"])
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and model["type"] == "BPE"
+        and not any(model[extra] for extra in extras)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and not any(character.isspace() for token in added for character in token["content"])
     )
     if not is_plain:
         return None
-    lengths = {token_id: len(token) for token, token_id in model["vocab"].items()}
-    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.bincount(list(lengths), list(lengths.values())).astype(np.int32)
+    # The file writes printable bytes as themselves, and the others in order from U+0100.
+    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+    others = sorted(set(range(256)).difference(printable))
+    to_byte = dict(zip(printable, printable)) | dict(enumerate(others, 256))
+    tokens = [*map(chr, to_byte), *map("".join, model["merges"])]
+    ids = [model["vocab"].get(token) for token in tokens]
+    if None in ids or ids[256:] != sorted(set(ids[256:])):
+        return None
+    ranks = {token.translate(to_byte).encode("latin-1"): rank for token, rank in zip(tokens, ids)}
+    return BytePairs(ranks, {token["content"]: token["id"] for token in added})

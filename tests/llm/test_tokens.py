@@ -1,7 +1,7 @@
 """Tokenizing distinct words gives the ids of tokenizing whole texts."""
 
 import os
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import pyarrow as pa
 import pytest
@@ -33,7 +33,15 @@ def test_any_text_gets_the_tokenizers_own_ids(encoder, plain_ids, texts):
 
 
 def test_odd_and_long_texts(encoder, plain_ids):
-    assert encoded(encoder, ODD_TEXTS[1:]) == list(map(plain_ids, ODD_TEXTS[1:]))
+    texts = [*ODD_TEXTS[1:], "a" + " " * 1_100_000 + "b"]
+    assert encoded(encoder, texts) == list(map(plain_ids, texts))
+
+
+def test_every_character_and_every_token(vocabulary, encoder, plain_ids):
+    characters = [chr(code) for code in range(0x32400) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{one}'s{one}1 " for one in some) for some in batched(characters, 4096)]
+    texts += [token.decode(errors="ignore") for token in vocabulary.byte_pairs.ranks]
+    assert encoded(encoder, texts) == list(map(plain_ids, texts))
 
 
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
