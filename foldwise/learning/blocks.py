@@ -6,17 +6,16 @@ blocks are read again from the shared folder. A pass is a `mapInArrow` over the
 partial sums are added up in a tree of `groupBy`s.
 """
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext, cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +26,11 @@ from foldwise.runtime import core_count, materialize
 # WAVE_BYTES. No process merges the results of more than FAN_IN tasks.
 WAVE_BYTES = 24 << 20
 FAN_IN = 32
+# The fits of a pass are cut into at most this many bundles, each a task of its own per partition.
+MAX_BUNDLES = 16
 
 _ROWS_PER_PARTITION = 4_000_000
-_PACKED = "shard int, lane int, arrays binary"
+_PACKED = "shard int, arrays binary"
 _PARTIALS = "source int, key string, payload binary"
 
 
@@ -39,7 +40,6 @@ class Block(NamedTuple):
     features: np.ndarray
     columns: Mapping[Hashable, np.ndarray]
     shard: int = 0
-    lane: int = 0
 
 
 Partials = Iterable[tuple[Hashable, np.ndarray]]
@@ -49,10 +49,10 @@ Kernel = Callable[[Block], Partials]
 class Blocks:
     """A distributed set of blocks. Close it, or use it in a `with`, to release its cache."""
 
-    def __init__(self, packed: DataFrame, partitions: int, lanes: int = 1) -> None:
+    def __init__(self, packed: DataFrame, shards: int, partitions: int) -> None:
         self._table = materialize(packed).persist()
         self._partitions = partitions
-        self._lanes = lanes
+        self.shards = shards
 
     @classmethod
     def pack(
@@ -79,7 +79,7 @@ class Blocks:
             .groupBy("shard")
             .applyInArrow(to_block, _PACKED)
         )
-        return cls(packed, partitions)
+        return cls(packed, shards, partitions)
 
     def derive(self, change: Callable[[Block], Block]) -> Self:
         """A new set made of the changed blocks, without a shuffle."""
@@ -87,40 +87,35 @@ class Blocks:
         def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_packed(change(block)) for block in _unpack(batches))
 
-        return type(self)(self._table.mapInArrow(changed, _PACKED), self._partitions, self._lanes)
-
-    def in_lanes(self, wanted: int) -> AbstractContextManager[Self]:
-        """If there are fewer blocks than cores, copy each into lanes that share out the fits.
-
-        All lanes together never hold more blocks than there are cores.
-        """
-        lanes = min(wanted, core_count(self._table.sparkSession) // self._partitions)
-        if lanes <= 1:
-            return nullcontext(self)
-        copies = self._table.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
-        partitions, partition = self._partitions * lanes, F.col("shard") * lanes + F.col("lane")
-        return type(self)(copies.repartitionById(partitions, partition), partitions, lanes)
-
-    def deal(self, costs: Mapping[Hashable, float]) -> list[list[Hashable]]:
-        """Share fits out among the lanes, the costliest first, each to the least loaded lane."""
-        shares, loads = [[] for _ in range(self._lanes)], np.zeros(self._lanes)
-        for fit in sorted(costs, key=costs.get, reverse=True):
-            lane = loads.argmin()
-            shares[lane].append(fit)
-            loads[lane] += costs[fit]
-        return shares
+        return type(self)(self._table.mapInArrow(changed, _PACKED), self.shards, self._partitions)
 
     def reduce(self, kernel: Kernel, combine: np.ufunc = np.add) -> dict[Hashable, np.ndarray]:
         """One pass: run `kernel` on every block and combine its arrays by key, in a fixed order."""
-        sent = self._table.sparkSession.sparkContext.broadcast(cloudpickle.dumps(kernel))
+        return self.reduce_each([kernel], combine)
+
+    def reduce_each(
+        self, kernels: Sequence[Kernel], combine: np.ufunc = np.add, shards: range | None = None
+    ) -> dict[Hashable, np.ndarray]:
+        """Like `reduce` for kernels with separate keys, on all blocks or those of some `shards`.
+
+        Spark runs one task per kernel and partition, each straight from the cache. A kernel's
+        results are the same in any company.
+        """
+        context = self._table.sparkSession.sparkContext
+        sent = context.broadcast([cloudpickle.dumps(kernel) for kernel in kernels])
+        chosen = self._table
+        if shards is not None and len(shards) < self.shards:
+            chosen = chosen.filter(f"shard >= {shards.start} AND shard < {shards.stop}")
+        scans = (chosen.selectExpr("*", f"{at} AS kernel") for at in range(len(kernels)))
 
         def merge_sources(table: pa.Table) -> pa.Table:
             merged = _merge_payloads(table.sort_by("source")["payload"].to_pylist(), combine)
             return pa.table(_as_partials(table["parent"][0].as_py(), merged))
 
         try:
-            partials = self._table.mapInArrow(partial(_run_kernel, sent, combine), _PARTIALS)
             sources = self._partitions
+            run = partial(_run_kernel, sent, combine, sources)
+            partials = reduce(DataFrame.union, scans).mapInArrow(run, _PARTIALS)
             while sources > FAN_IN:
                 partials = (
                     partials.withColumn("parent", F.expr(f"source div {FAN_IN}"))
@@ -165,6 +160,12 @@ def waves[T](fits: Iterable[T], size_in_bytes: Callable[[T], int]) -> Iterator[l
         yield wave
 
 
+def bundles[T](fits: Sequence[T], least: int = 1) -> list[Sequence[T]]:
+    """Cut the fits into as many bundles of at least `least` as MAX_BUNDLES allows."""
+    count = min(max(len(fits) // least, 1), MAX_BUNDLES)
+    return [fits[first::count] for first in range(count)]
+
+
 def partitions_for(spark: SparkSession, shards: int, size: int) -> int:
     """Enough partitions to use every core and to keep each one small, but none without a shard."""
     return min(shards, max(core_count(spark), math.ceil(size / _ROWS_PER_PARTITION)))
@@ -182,7 +183,6 @@ def _packed(block: Block) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "shard": pa.array([block.shard], pa.int32()),
-            "lane": pa.array([block.lane], pa.int32()),
             "arrays": [pickle.dumps((block.features, block.columns))],
         }
     )
@@ -190,20 +190,19 @@ def _packed(block: Block) -> pa.RecordBatch:
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for shard, lane, arrays in zip(batch["shard"], batch["lane"], batch["arrays"]):
-            yield Block(*pickle.loads(arrays.as_buffer()), shard.as_py(), lane.as_py())
+        for shard, arrays in zip(batch["shard"], batch["arrays"]):
+            yield Block(*pickle.loads(arrays.as_buffer()), shard.as_py())
 
 
 def _run_kernel(
-    sent: Broadcast, combine: np.ufunc, batches: Iterator[pa.RecordBatch]
+    sent: Broadcast, combine: np.ufunc, partitions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    # A Python worker collects garbage after every task. Walking its imported modules each time
-    # would cost more than most kernels do.
-    if not gc.get_freeze_count():
-        gc.freeze()
-    kernel = pickle.loads(sent.value)
-    merged = merge((item for block in _unpack(batches) for item in kernel(block)), combine)
-    yield _as_partials(TaskContext.get().partitionId(), merged)
+    if (first := next(batches, None)) is None:
+        return
+    kernel = pickle.loads(sent.value[first["kernel"][0].as_py()])
+    blocks = _unpack(chain([first], batches))
+    merged = merge((item for block in blocks for item in kernel(block)), combine)
+    yield _as_partials(first["shard"][0].as_py() % partitions, merged)
 
 
 def _as_partials(source: int, merged: Mapping[Hashable, np.ndarray]) -> pa.RecordBatch:

@@ -1,22 +1,27 @@
 """Labelled, standardized rows with their folds: what every learner and search is given."""
 
+import hashlib
 import math
-from collections.abc import Hashable, Iterable, Sequence
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Sequence
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from threading import Lock
 from typing import Any, NamedTuple, Self
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.columns import quoted, seeded_choice
-from foldwise.learning.blocks import Blocks
+from foldwise.functions.columns import quoted, seeded_choice, seeded_hash
+from foldwise.learning.blocks import Block, Blocks, Partials
 from foldwise.learning.models import Model
 from foldwise.learning.scoring import score_by_choice
 from foldwise.operators.folds import FOLDS, Folds, plan_folds
 from foldwise.operators.scaling import Scaler
 from foldwise.runtime import SEED, run_together
 
-BLOCK_ROWS = 24_576
+BLOCK_ROWS = 20_000
 # A fold number that no row has, for holding nothing out.
 NO_FOLD = -1
 
@@ -45,8 +50,9 @@ class TrainingSet:
             raise ValueError(f"{label} must be 0 or 1, but holds {sorted(folds.sizes)}")
         self.scaler, self.folds, self.seed = scaler, folds, seed
         self.size = sum(folds.training_rows().values())
-        self._blocks: Blocks | None = None
-        self._packing = Lock()
+        self._shared: dict[Hashable, Any] = {}
+        self._making: dict[Hashable, Lock] = defaultdict(Lock)
+        self._opened = ExitStack()
 
     @classmethod
     def standardize(
@@ -85,29 +91,57 @@ class TrainingSet:
         """One fit per fold, trained on the other folds."""
         return [Fit(settings, fold) for fold in range(self.folds.count)]
 
+    def shared[T](self, key: Hashable, make: Callable[[], AbstractContextManager[T]]) -> T:
+        """Something derived from these rows, made on first use and closed with them."""
+        with self._making[key]:
+            if key not in self._shared:
+                self._shared[key] = self._opened.enter_context(make())
+            return self._shared[key]
+
     @property
     def blocks(self) -> Blocks:
-        """The blocks that learners share, packed on first use."""
-        with self._packing:
-            if self._blocks is None:
-                self._blocks = self.pack()
-            return self._blocks
+        """The blocks that learners share."""
+        return self.shared("blocks", self.pack)
+
+    @property
+    def nested_blocks(self) -> Blocks:
+        """Blocks whose `inner_fold` is a second stratified split, independent of the first."""
+
+        def pack() -> Blocks:
+            inner = plan_folds(self.rows, "row_id", "label", self.folds.count, self.seed + 1)
+            return self.pack(inner_fold=inner.column)
+
+        return self.shared("nested blocks", pack)
+
+    @property
+    def digest(self) -> str:
+        """Stands for every row, its fold and the seed, so that stale results are never reused."""
+
+        def checksum(block: Block) -> Partials:
+            arrays = (block.features, *block.columns.values())
+            yield "rows", np.array([zlib.crc32(values.tobytes()) for values in arrays], np.uint64)
+
+        sums = self.shared("checksum", lambda: nullcontext(self.blocks.reduce(checksum)["rows"]))
+        return hashlib.sha256(sums).hexdigest()
 
-    def pack(self, block_rows: int = BLOCK_ROWS) -> Blocks:
-        """New blocks of at most about `block_rows` rows; their number is a power of two.
+    def pack(self, block_rows: int | None = None, inner_fold: Column | None = None) -> Blocks:
+        """New blocks of about `block_rows` rows at most, by default BLOCK_ROWS.
 
-        Besides `label` and `fold` they hold `inner_fold`, a second split independent of the first.
+        They hold `label`, `fold`, `inner_fold` (0 unless given) and `draw`, 32 random bits that
+        depend on the row's id alone.
         """
-        shards = 1 << max(0, math.ceil(self.size / block_rows) - 1).bit_length()
-        sharded = self.rows.selectExpr(
+        shards = max(math.ceil(self.size / (block_rows or BLOCK_ROWS)), 1)
+        inner = F.lit(0) if inner_fold is None else inner_fold
+        sharded = self.rows.withColumn("inner_fold", inner).selectExpr(
             "row_id",
             "tinyint(label) AS label",
             "smallint(fold) AS fold",
-            f"smallint({seeded_choice(self.folds.count, self.seed, 'inner', 'row_id')}) inner_fold",
+            "smallint(inner_fold) AS inner_fold",
+            f"int({seeded_hash(self.seed, 'draw', 'row_id')} >> 32) AS draw",
             f"{seeded_choice(shards, self.seed, 'shard', 'row_id')} AS shard",
             *map(quoted, self.scaler.features),
         )
-        columns = ["label", "fold", "inner_fold"]
+        columns = ["label", "fold", "inner_fold", "draw"]
         return Blocks.pack(sharded, shards, self.size, self.scaler.features, columns)
 
     def predict(self, model: Model) -> DataFrame:
@@ -130,5 +164,4 @@ class TrainingSet:
         return self
 
     def __exit__(self, *_: Any) -> None:
-        if self._blocks is not None:
-            self._blocks.close()
+        self._opened.close()

@@ -47,8 +47,8 @@ def logistic(features, targets, c=math.inf, l1_ratio=0.0):
     raise AssertionError("gradient descent did not settle")
 
 
-def svm_lower_bound(features, labels, costs):
-    """A lower bound on the hinge objective: the dual's value after pairwise coordinate ascent."""
+def svm_dual(features, labels, costs):
+    """The dual's value and the weights after pairwise coordinate ascent."""
     signs, alphas, weights = 2.0 * labels - 1, np.zeros(len(labels)), np.zeros(features.shape[1])
     for _ in range(200_000):
         slack = signs - features @ weights
@@ -61,7 +61,27 @@ def svm_lower_bound(features, labels, costs):
         step = min(up[i], down[j], (slack[i] - slack[j]) / max(apart @ apart, 1e-12))
         alphas[[i, j]] += step * signs[[i, j]] * [1, -1]
         weights += step * apart
-    return alphas.sum() - weights @ weights / 2
+    return alphas.sum() - weights @ weights / 2, weights
+
+
+def svm_lower_bound(features, labels, costs):
+    return svm_dual(features, labels, costs)[0]
+
+
+def svm(features, labels, costs):
+    """The dual's weights, with the best of the intercepts that put a row on its margin."""
+    weights = svm_dual(features, labels, costs)[1]
+    points = (np.append(weights, intercept) for intercept in 2 * labels - 1 - features @ weights)
+    return min(points, key=lambda point: svm_objective(features, labels, costs, point))
+
+
+def cross_validated_logistic(features, labels):
+    """Each row's probability by an unpenalized model that has not seen its fold."""
+    folds, scores = dealt_folds(labels), np.zeros(len(labels))
+    for fold in set(folds):
+        point = logistic(features[folds != fold], labels[folds != fold])
+        scores[folds == fold] = sigmoid(features[folds == fold] @ point[:-1] + point[-1])
+    return scores
 
 
 def svm_objective(features, labels, costs, point):

@@ -175,3 +175,18 @@ def test_every_run_gets_its_own_sigmoid(spark, odd_dir, limit):
             targets = np.where(run.risk, 1 - 1 / (fit.positives + 2), 1 / (negatives + 2))
             expected = -brute_force.logistic(run[["margin"]].values, targets)
             assert (fit.platt_a, fit.platt_b) == pytest.approx(expected, abs=1e-5)
+
+
+def test_an_unconverged_support_vector_fit_raises(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("foldwise.learning.linear._SHARPNESS", (3.0,))
+    with pytest.raises(ArithmeticError, match="converge"):
+        training.linear_svm_fit(spark, odd_dir)
+
+
+def test_inner_folds_spread_a_rare_class_evenly(spark):
+    rows = spark.range(400).selectExpr("id", "sin(id) AS x", "int(id % 80 = 0) AS y")
+    with TrainingSet.standardize(rows, "id", ["x"], "y") as data:
+        rare = data.nested_blocks.reduce(
+            lambda block: [(0, np.bincount(block.columns["inner_fold"], block.columns["label"]))]
+        )
+    assert list(rare[0]) == [1] * 5
