@@ -1,8 +1,8 @@
 """ROC areas and curves with a guaranteed error, without sorting the scores of large groups.
 
-Groups that fit one task are ranked exactly, which costs no more than binning them. The scores
-of heavy groups are counted in narrow bins, where only the order inside a bin is lost. A bin
-that holds enough of both classes for that order to matter is opened up into its exact scores.
+The scores of every group are counted in narrow bins, where only the order inside a bin is lost. A
+bin that holds enough of both classes for that order to matter is opened up into its exact scores.
+A group's result thus depends on its own rows alone.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import number
 from foldwise.operators.evaluation import PAIRS_WON, drop_copies
 from foldwise.operators.joins import broadcast_if_small
-from foldwise.operators.ordering import HeavyGroups, Ordered, order_groups, unite
+from foldwise.operators.ordering import Ordered, order_groups, unite
 from foldwise.runtime import materialize
 
 TOLERANCE = 0.005
@@ -31,27 +31,18 @@ def sketch_scores(
     Each level has its `positives` and `negatives`, their running totals from the top, and
     `mixed`, which tells that it holds several scores in an unknown order.
     """
-    heavy = HeavyGroups.find(predictions, by)
-    light = (heavy.outside(predictions) if heavy else predictions).repartition(*by)
-    sketch = _ranked(_levels(light, by, identity, "score"))
-    if heavy is None:
-        return sketch
-
-    binned = heavy.inside(predictions).withColumn("bin", F.floor(F.col("score") * _BINS))
+    binned = predictions.withColumn("bin", F.floor(F.col("score") * _BINS))
     share = number(tolerance / 2)
     is_crowded = F.expr(
         f"mixed AND positives > {share} * positives_total AND negatives > {share} * negatives_total"
     )
     bins = materialize(_ranked(_levels(binned, by, identity, "bin")))
-    if bins.filter(is_crowded).isEmpty():
-        return sketch.unionByName(bins)
-
     cell = F.struct(*by, F.floor(F.col("score") * _BINS).alias("bin")).alias("cell")
     crowded = broadcast_if_small(bins.filter(is_crowded).select(cell))
     opened = predictions.select("*", cell).join(crowded, "cell", "left_semi")
     exact = _levels(opened, by, identity, "score").rows
     levels = materialize(bins.filter(~is_crowded).select(*exact.columns).unionByName(exact))
-    return sketch.unionByName(_ranked(*order_groups(levels, by, ["score"], descending=True)))
+    return _ranked(*order_groups(levels, by, ["score"], descending=True))
 
 
 def auc_bounds(sketch: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -104,10 +104,9 @@ def site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all models by the accuracy of their latest evaluated run."""
-    stored, runs = _stored(spark, data_dir), read_table(spark, data_dir, "runs")
-    evaluated = runs.join(usable_predictions(stored).select("run_id").distinct(), "run_id")
-    latest = broadcast_if_small(materialize(latest_per_model(evaluated)))
-    results = evaluation.metrics(rank_scores(stored.join(latest, "run_id", "left_semi")))
+    results = materialize(evaluation.metrics(rank_scores(_stored(spark, data_dir))))
+    runs = read_table(spark, data_dir, "runs")
+    latest = latest_per_model(runs.join(results, "run_id", "left_semi"))
     board = results.join(latest, "run_id").select("model_name", "run_id", "n", *METRICS)
     return evaluation.with_places(board, "accuracy")
 

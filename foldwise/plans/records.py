@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.evaluation import METRICS, metrics
-from foldwise.operators.joins import broadcast_if_small
 from foldwise.runs import latest_per_model, rank_scores
 from foldwise.runtime import materialize, run_together, small_table
 from foldwise.sources import tracking
@@ -91,13 +90,11 @@ def append_metrics_history(
 def log_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record every run's parameters, metrics and artifacts; return its ledger entries as stored."""
     runs, workspace = read_table(spark, data_dir, "runs"), Workspace(spark, output_dir)
-    known = broadcast_if_small(runs.select("run_id"))
-    stored = read_table(spark, data_dir, "predictions").join(known, "run_id", "left_semi")
-    scores = rank_scores(stored, for_curves=True).materialized()
+    scores = rank_scores(read_table(spark, data_dir, "predictions"), for_curves=True).materialized()
     evaluation_id = tracking.new_evaluation_id()
     writes = [
         lambda: tracking.append_to_ledger(workspace, runs, metrics(scores), evaluation_id),
-        lambda: tracking.store_artifacts(workspace, scores, runs, evaluation_id),
+        lambda: tracking.store_artifacts(workspace, scores, runs, evaluation_id, known_only=True),
     ]
     run_together(spark, writes)
     ledger = tracking.read_ledger(workspace)

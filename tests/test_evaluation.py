@@ -12,9 +12,9 @@ from tests.brute_force import pairwise_auc
 from tests.support import frame, run_sql, settings
 
 
-@pytest.fixture(params=[250_000, 100], ids=["exact", "binned"])
+@pytest.fixture(params=[250_000, 100], ids=["whole", "sliced"])
 def odd_runs(request, spark, odd_dir):
-    """The usable odd predictions by run, while large runs are ranked exactly or binned."""
+    """The usable odd predictions by run, while large runs are ranked in one task or in several."""
     with settings(spark, {ROWS_PER_TASK_SETTING: request.param}):
         yield dict(list(run_sql(f"WITH {KEPT} FROM kept", odd_dir).groupby("run_id")))
 
@@ -42,8 +42,23 @@ def test_area_bounds_enclose_the_exact_area(spark, odd_dir, odd_runs):
             assert row.auc_low <= row.roc_auc <= row.auc_high <= row.auc_low + 0.005
 
 
-def test_a_heavy_run_is_reduced_to_bins(spark):
-    rows = spark.range(300_000).selectExpr("0 AS run", "id / 3e5 AS score", "id % 2 AS label")
+@pytest.mark.parametrize("job", [evaluation.approx_roc_auc, evaluation.approx_roc_curves])
+def test_sketches_are_the_same_on_any_cluster(spark, small_dir, job):
+    expected = sorted(job(spark, small_dir).collect())
+    with settings(spark, {ROWS_PER_TASK_SETTING: 10, "spark.sql.shuffle.partitions": 37}):
+        assert sorted(job(spark, small_dir).collect()) == expected
+
+
+def test_a_curve_keeps_only_the_points_where_its_step_changes(spark):
+    labels = [1, 1, 1, 0, 0, 0, 1, 0]
+    rows = [(label, 0.9 - at / 10, 0) for at, label in enumerate(labels)]
+    predictions = small_table(spark, rows, "label int, score double, prediction int")
+    curve = roc_curve(RankedScores.of(predictions, for_curves=True)).orderBy("point_no")
+    assert curve.select("fp", "tp").collect() == [(0, 0), (0, 1), (0, 3), (3, 3), (3, 4), (4, 4)]
+
+
+def test_a_run_is_reduced_to_bins(spark):
+    rows = spark.range(30_000).selectExpr("0 AS run", "id / 3e4 AS score", "id % 2 AS label")
     sketch = sketch_scores(rows, ["run"])
     bounds = auc_bounds(sketch, ["run"]).first()
     assert sketch.count() <= 4097

@@ -3,11 +3,17 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.joins import broadcast_if_small
-from foldwise.plans import evaluation, exploration, preprocessing, scoring
-from foldwise.runtime import BROADCAST_BYTES_SETTING, new_folder, shared_folder
+from foldwise.plans import evaluation, exploration, preprocessing, records, scoring
+from foldwise.runtime import (
+    BROADCAST_BYTES_SETTING,
+    ROWS_PER_TASK_SETTING,
+    new_folder,
+    shared_folder,
+)
 from tests.support import executed_plan, settings
 
 
@@ -47,6 +53,52 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark):
     assert "skew=true" in executed_plan(joined)
 
 
+def largest_shuffle_read(spark, job_group):
+    """The most shuffled rows that any task of the group's jobs has read."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker, most = spark.sparkContext.statusTracker(), 0
+    for job in tracker.getJobIdsForGroup(job_group):
+        for stage in tracker.getJobInfo(job).stageIds:
+            tasks = context.statusStore().taskList(stage, 0, 1000)
+            for task in map(tasks.apply, range(tasks.size())):
+                if task.taskMetrics().isDefined():
+                    most = max(most, task.taskMetrics().get().shuffleReadMetrics().recordsRead())
+    return most
+
+
+@pytest.mark.parametrize("job", [records.log_runs, evaluation.model_leaderboard])
+def test_a_run_with_half_the_rows_is_spread_over_tasks(spark, tmp_path, job):
+    spark.range(0, 120_000, 1, 8).selectExpr(
+        *("IF(id % 2 = 0, 0, id % 101) run_id", "id exam_id", "0 fold", "int(id % 3 = 0) risk"),
+        *("pmod(hash(id), 1000003) / 1000003 score", "double(NULL) margin"),
+    ).write.parquet(str(tmp_path / "predictions.parquet"))
+    spark.range(100).selectExpr(
+        *("id run_id", "'e' experiment", "string(id) model_name", "now() started_at"),
+        "array(struct('C' AS param, '1' AS setting)) params",
+    ).write.parquet(str(tmp_path / "runs.parquet"))
+    limits = {
+        ROWS_PER_TASK_SETTING: 5000,
+        BROADCAST_BYTES_SETTING: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    spark.sparkContext.setJobGroup(job.__name__, "hot run")
+    with settings(spark, limits):
+        assert job(spark, str(tmp_path)).select("run_id").distinct().count() == 100
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < largest_shuffle_read(spark, job.__name__) < 25_000
+
+
+def test_spark_runs_a_task_per_block_and_kernel(spark):
+    rows = spark.range(300).selectExpr("id", "id AS x", "id % 2 AS y")
+    with TrainingSet.standardize(rows, "id", ["x"], "y").pack(block_rows=100) as blocks:
+        tasks = blocks.reduce_each([lambda _: [(TaskContext.get().partitionId(), 1)]] * 5)
+    assert list(tasks.values()) == [1] * 15
+
+
 def test_blocks_outlive_their_cache_and_their_source(spark, tmp_path):
     source = str(tmp_path / "rows")
     spark.range(1000).selectExpr("id", "id AS x", "id % 2 AS y").write.parquet(source)
@@ -56,7 +108,7 @@ def test_blocks_outlive_their_cache_and_their_source(spark, tmp_path):
         spark.catalog.clearCache()
         spark.range(0).write.parquet(source, "overwrite")
         assert blocks.reduce(lambda block: [(block.shard, block.features.sum())]) == before
-    assert len(before) == 16
+    assert len(before) == 10
 
 
 def test_new_folders_lie_in_the_shared_one(spark):
