@@ -9,19 +9,18 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise import plans, streaming
-from foldwise.exams import scorable_exams
 from foldwise.learning.random_search import SearchBudget
-from foldwise.learning.scoring import score
 from foldwise.operators.trials import TRIAL_BUDGET
 from foldwise.plans.ingestion import audit_csv_folder
 from foldwise.runtime import build_session
-from foldwise.sources.exam_csv import read_lines, well_formed_records
+from foldwise.sources.exam_csv import read_lines
 from foldwise.sources.model_configs import load_grids, read_config_files
 from foldwise.sources.model_store import load_model
 from foldwise.sources.workspace import Workspace
 from foldwise.study.classical import compare_models
 from foldwise.study.full import run_study
 from foldwise.study.neural import study_network
+from foldwise.study.prediction import score_delivery
 from foldwise.study.preparation import prepare
 from foldwise.study.training_data import stored_training_set
 
@@ -46,11 +45,12 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Prepare CSV files, compare the configured models and search for a network."""
     return run_study(
-        lambda: read_lines(spark, args.csv),
+        read_lines(spark, args.csv),
         load_grids(read_config_files(spark, args.config)),
         Workspace(spark, args.output),
         SearchBudget(args.trials),
         study_id=args.study_id,
+        quoted=args.quoted,
     )
 
 
@@ -61,7 +61,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean, profile and standardize CSV files."""
-    return prepare(read_lines(spark, args.csv), Workspace(spark, args.output))
+    return prepare(read_lines(spark, args.csv), Workspace(spark, args.output), quoted=args.quoted)
 
 
 def _classical(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,10 +80,10 @@ def _network(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Score the complete, valid exams of CSV files with a stored model."""
+    """Score the exams of CSV files with a stored model, and quarantine the other lines."""
     workspace = Workspace(spark, args.output)
-    exams = scorable_exams(well_formed_records(read_lines(spark, args.csv)))
-    return workspace.replace("scores", score(exams, load_model(workspace, args.model)))
+    model = load_model(workspace, args.model)
+    return score_delivery(read_lines(spark, args.csv), model, workspace, args.quoted)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -100,20 +100,21 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(ready_made_jobs()), "metavar": "JOB", "help": "%(choices)s"},
         "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
         "--csv": {"required": True, "help": "a headered CSV file of exams, or a folder of them"},
+        "--quoted": {"action": "store_true", "help": "allow quotes, and numbers like 1e3 and .5"},
         "--config": {"required": True, "help": "JSON file of models and their parameter grids"},
         "--model": {"required": True, "help": "name of a model stored in the output folder"},
         "--trials": {"type": int, "default": TRIAL_BUDGET, "help": "network trials per fold"},
-        "--study-id": {"default": "study", "help": "reuse it to resume, change it to start anew"},
+        "--study-id": {"default": "study", "help": "change it to record a study afresh"},
         "--output": {"required": True, "help": "folder that results are kept in"},
         "--master": {"help": "Spark master, if spark-submit does not set one"},
     }
     commands = {
-        _study: ("--csv", "--config", "--trials", "--study-id"),
+        _study: ("--csv", "--quoted", "--config", "--trials", "--study-id"),
         _audit: ("--csv",),
-        _prepare: ("--csv",),
+        _prepare: ("--csv", "--quoted"),
         _classical: ("--config",),
         _network: ("--trials",),
-        _score: ("--csv", "--model"),
+        _score: ("--csv", "--quoted", "--model"),
         _job: ("name", "--data", "--trials"),
     }
     parser = argparse.ArgumentParser(prog="foldwise", description=__doc__)

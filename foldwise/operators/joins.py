@@ -1,9 +1,9 @@
 """Joins that measure before they broadcast, and the pairing of tables stored apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.runtime import broadcast_bytes
+from foldwise.runtime import broadcast_bytes, materialize
 
 _ROW_OVERHEAD_BYTES = 16
 _EXAMPLES = 5
@@ -22,17 +22,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def pair_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Join two tables that must hold exactly the same keys, once each; raise if they do not."""
-    sides = left.select(key, F.lit(True).alias("is_left")).unionByName(
-        right.select(key, F.lit(False).alias("is_left"))
-    )
-    faulty = (
-        sides.groupBy(key)
-        .agg(F.expr("count(*) = 2 AND count_if(is_left) = 1").alias("paired"))
-        .filter(~F.col("paired") | F.col(key).isNull())
-        .take(_EXAMPLES)
+    """Join two tables that must hold exactly the same keys, once each; raise if they do not.
+
+    Each table is read and shuffled once: keys are counted in the order that the join needs anyway.
+    """
+    copies = F.count("*").over(Window.partitionBy(key))
+    paired = materialize(
+        left.withColumn("_left", copies).join(right.withColumn("_right", copies), key, "full")
     )
-    if faulty:
-        examples = [row[key] for row in faulty]
+    faulty = paired.filter("NOT (_left <=> 1 AND _right <=> 1)").select(key)
+    if examples := [row[key] for row in faulty.orderBy(key).take(_EXAMPLES)]:
         raise ValueError(f"{key} is null, repeated or without a partner, for example {examples}")
-    return left.join(right, key)
+    return paired.drop("_left", "_right")

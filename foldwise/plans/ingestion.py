@@ -1,7 +1,6 @@
 """Jobs that turn delivered CSV files into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldwise.exams import FEATURES, LABEL, MEASURES
 from foldwise.operators.profiling import Profile, summary
@@ -13,17 +12,19 @@ from foldwise.study.preparation import SUMMARY_REPORT, ingest, load_and_clean, p
 
 
 def ingest_exam_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    quoted: bool = False,
 ) -> DataFrame:
     """Store a delivery as typed records and quarantined lines; return every data line's status.
 
-    The delivery is the table `exam_lines`, or the headered CSV files at `csv_path`.
+    The delivery is the table `exam_lines`, or the headered CSV files at `csv_path`. `quoted` reads
+    ordinary exports, with quoted fields and numbers like `1e3`, `.5` and `+1`.
     """
     lines = exam_csv.delivered_lines(spark, data_dir, csv_path)
-    stored = ingest(lines, Workspace(spark, output_dir))
-    records = stored.records.select(*exam_csv.LINE_KEYS, F.lit("ok").alias("status"), *MEASURES)
-    quarantined = stored.quarantine.select(*exam_csv.LINE_KEYS, "status")
-    return records.unionByName(quarantined, allowMissingColumns=True)
+    return ingest(lines, Workspace(spark, output_dir), quoted).statuses()
 
 
 def load_and_clean_exams(

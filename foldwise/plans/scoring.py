@@ -1,14 +1,27 @@
 """Jobs that apply and keep the saved models. Each model brings its own scaler and input order."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.exams import scorable_exams
 from foldwise.learning.models import BOOSTED_TREES, LOGISTIC, NETWORK, SVM
-from foldwise.learning.scoring import score_with_table
-from foldwise.sources.model_store import read_model_rows, store_model_rows
+from foldwise.learning.scoring import score, score_with_table
+from foldwise.runtime import small_table
+from foldwise.sources.exam_csv import delivered_lines
+from foldwise.sources.model_configs import load_grids
+from foldwise.sources.model_store import load_model, read_model_rows, store_model_rows
+from foldwise.sources.run_models import load_run_model, read_run_models
 from foldwise.sources.tables import read_table
 from foldwise.sources.workspace import Workspace
+from foldwise.study.classical import store_best_model
+from foldwise.study.prediction import score_delivery
+from foldwise.study.recording import record_model_rows
+from foldwise.study.training_data import exam_training_set
+
+_KINDS = (LOGISTIC, SVM, BOOSTED_TREES, NETWORK)
+_RUN_TOTALS = "run_id bigint, n bigint, mean_score double, predicted_positives bigint, changed bigint"
 
 
 def score_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +58,64 @@ def store_latest_models(
     )
 
 
+def archive_run_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Archive each saved model as a run, reload it, and compare it with its kind's current run.
+
+    `changed` counts the complete exams that the current run classes differently.
+    """
+    workspace = Workspace(spark, output_dir)
+    saved = read_table(spark, data_dir, "saved_models").filter(F.col("kind").isin(*_KINDS))
+    runs = saved.selectExpr("*", "model_id AS run_id", "kind AS model_name", "kind AS experiment")
+    record_model_rows(workspace, runs)
+
+    exams = scorable_exams(read_table(spark, data_dir, "exams"))
+    archived = read_run_models(workspace).join(runs, "run_id", "left_semi")
+    current = read_model_rows(workspace).filter("model_name = kind")
+    current = current.selectExpr("kind", "model_id AS current_run_id")
+    totals = [small_table(spark, [], _RUN_TOTALS)]
+    for kind, run_id in current.collect():
+        classed = score(exams, load_run_model(workspace, run_id)).selectExpr("*", "margin > 0 now")
+        models = archived.filter(F.col("kind") == kind).withColumnRenamed("run_id", "model_id")
+        totals.append(
+            score_with_table(classed, models, ["now"])
+            .groupBy("model_id")
+            .agg(
+                F.count("*"),
+                F.avg("score"),
+                F.expr("count_if(margin > 0)"),
+                F.expr("count_if((margin > 0) != now)"),
+            )
+        )
+    return (
+        runs.join(F.broadcast(current), "kind")
+        .select("run_id", "kind", "current_run_id")
+        .join(reduce(DataFrame.union, totals), "run_id", "left")
+        .fillna({"n": 0, "predicted_positives": 0, "changed": 0})
+    )
+
+
+def predict_new_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    config_name: str = "main",
+) -> DataFrame:
+    """Store the best configured model of the exams, and apply it to a delivery that it never saw.
+
+    `study.prediction.score_delivery` is the second half alone, for a model that is stored already.
+    """
+    grids = load_grids(read_table(spark, data_dir, "model_configs"), config_name)
+    workspace = Workspace(spark, output_dir)
+    with exam_training_set(read_table(spark, data_dir, "exams")) as data:
+        name = store_best_model(data, grids, workspace)
+    lines = delivered_lines(spark, data_dir, csv_path)
+    scored = score_delivery(lines, load_model(workspace, name), workspace)
+    return scored.select("line_id", F.lit(name).alias("model_name"), "status", "score", "prediction")
+
+
 def _score_with_kinds(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     models = read_table(spark, data_dir, "saved_models").filter(F.col("kind").isin(*kinds))
     exams = scorable_exams(read_table(spark, data_dir, "exams"))

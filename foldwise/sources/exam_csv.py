@@ -2,8 +2,9 @@
 
 A line table has `line_id`, `file_id`, `line_no` (from 1) and `line_text`. Line 1 of a file is its
 header, whatever it says. Every other line that is not blank should hold 14 unquoted fields,
-each empty or a plain decimal number, with any ASCII white space around it. Working on lines
-keeps the exact text of a faulty one and lets a file of any size spread over many tasks.
+each empty or a plain decimal number, with any ASCII white space around it. Ordinary exports are
+read with `quoted`, which also allows RFC 4180 quotes and numbers like `1e3`, `.5` and `+1`. Working
+on lines keeps the exact text of a faulty one and lets a file of any size spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -23,11 +24,13 @@ LINE_KEYS = ("line_id", "file_id", "line_no")
 _FIELD = r"\s*+(?:-?[0-9]++(?:\.[0-9]++)?+)?+\s*+"
 _ONE_FIELD = rf"\A{_FIELD}\z"
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(MEASURES) - 1}}}\z"
+_NUMBER = r"\s*+(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)?+\s*+"
+_QUOTED_FIELD = rf'(?>\s*+"{_NUMBER}"\s*+|{_NUMBER})'
+_QUOTED_RECORD = rf"\A{_QUOTED_FIELD}(?:,{_QUOTED_FIELD}){{{len(MEASURES) - 1}}}\z"
+_ANY_QUOTED = r'(?<![^,])\s*+"(?:[^"]++|"")*+"'
 _HEADER = r"(?i)\A\x{FEFF}?\s*" + CSV_HEADER.replace(",", r"\s*,\s*") + r"\s*\z"
 _NOT_BLANK = r"\S"
 
-_VALUES = tuple(f"try_cast(_fields[{at}] AS double) AS {name}" for at, name in enumerate(MEASURES))
-
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files at a path, as `file_path`, `line_no` and `line_text`.
@@ -71,31 +74,32 @@ def delivered_lines(spark: SparkSession, data_dir: str, csv_path: str | None = N
     return read_lines(spark, csv_path) if csv_path else read_table(spark, data_dir, "exam_lines")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its `status` and the 14 measures, which are null unless it is 'ok'."""
-    return (
-        lines.filter(_is_data())
-        .withColumn("status", _status())
-        .withColumn("_fields", F.expr("IF(status = 'ok', split(line_text, ','), NULL)"))
-        .selectExpr("* EXCEPT (_fields)", *_VALUES)
-    )
+def parse_lines(lines: DataFrame, quoted: bool = False, keep_blank: bool = False) -> DataFrame:
+    """Every data line with its `status` and the 14 measures, which are null unless it is 'ok'.
 
-
-def well_formed_records(lines: DataFrame) -> DataFrame:
-    """The keys and measures of the 'ok' lines."""
+    The other statuses are 'wrong_width' and 'bad_number'. Blank lines are skipped, or with
+    `keep_blank` have the wrong width.
+    """
+    line = F.col("line_text")
+    fields = F.split(F.replace(line, F.lit('"')) if quoted else line, ",")
+    is_record = line.rlike(_QUOTED_RECORD if quoted else _RECORD)
+    values = ", ".join(f"try_cast(_fields[{at}] AS double)" for at in range(len(MEASURES)))
+    is_ok = F.col("_fields").isNotNull()
+    if quoted:
+        overflows = "greatest(array_max(_values), -array_min(_values)) <=> double('inf')"
+        is_ok, line = is_ok & ~F.expr(overflows), F.regexp_replace(line, _ANY_QUOTED, "")
     return (
-        lines.filter((F.col("line_no") != 1) & F.col("line_text").rlike(_RECORD))
-        .withColumn("_fields", F.split("line_text", ","))
-        .selectExpr(*LINE_KEYS, *_VALUES)
+        lines.filter(F.col("line_no") != 1 if keep_blank else _is_data())
+        .withColumn("_fields", F.when(is_record, fields))
+        .withColumn("_values", F.expr(f"array({values})"))
+        .withColumn("status", F.when(is_ok, "ok").otherwise(_fault(line)))
+        .selectExpr(
+            "* EXCEPT (_fields, _values)",
+            *(f"IF(status = 'ok', _values[{at}], NULL) {name}" for at, name in enumerate(MEASURES)),
+        )
     )
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The other data lines, with the `status` 'wrong_width' or 'bad_number'."""
-    faulty = lines.filter(_is_data() & ~F.col("line_text").rlike(_RECORD))
-    return faulty.withColumn("status", _fault())
-
-
 def audit_files(lines: DataFrame, by: Sequence[str] = ("file_id",)) -> DataFrame:
     """Per file: whether its header is the expected one, and its data lines by status."""
     return (
@@ -147,10 +151,10 @@ def _is_data() -> Column:
     return (F.col("line_no") != 1) & F.col("line_text").rlike(_NOT_BLANK)
 
 
-def _fault() -> Column:
-    full_width = F.size(F.split("line_text", ",")) == len(MEASURES)
+def _fault(line: Column) -> Column:
+    full_width = F.size(F.split(line, ",")) == len(MEASURES)
     return F.when(full_width, "bad_number").otherwise("wrong_width")
 
 
 def _status() -> Column:
-    return F.when(F.col("line_text").rlike(_RECORD), "ok").otherwise(_fault())
+    return F.when(F.col("line_text").rlike(_RECORD), "ok").otherwise(_fault(F.col("line_text")))

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,17 +25,19 @@ def newest_models(models: DataFrame, by: str) -> DataFrame:
     return models.groupBy(by).agg(newest.alias("newest")).select("newest.*")
 
 
+def schema_columns() -> dict[str, Column]:
+    """What the model in a row of a model table reads and gives, as DDL texts."""
+    typed_inputs = F.transform("inputs.feature", lambda name: F.format_string("`%s` double", name))
+    return {"input_schema": F.array_join(typed_inputs, ", "), "output_schema": F.lit(OUTPUT_SCHEMA)}
+
+
 def store_model_rows(workspace: Workspace, models: DataFrame) -> None:
     """Store rows of a model table under their `model_name`, unless a newer model has that name.
 
     The models of other names stay untouched, and the order of calls does not matter.
     """
-    typed_inputs = F.transform("inputs.feature", lambda name: F.format_string("`%s` double", name))
-    offered = models.select(
-        *StructType.fromDDL(_NAMED_MODEL).names,
-        F.array_join(typed_inputs, ", ").alias("input_schema"),
-        F.lit(OUTPUT_SCHEMA).alias("output_schema"),
-        folder_key("model_name").alias("model_key"),
+    offered = models.select(*StructType.fromDDL(_NAMED_MODEL).names).withColumns(
+        schema_columns() | {"model_key": folder_key("model_name")}
     )
     if workspace.exists(MODEL_TABLE):
         rivals = read_model_rows(workspace).join(offered, "model_name", "left_semi")

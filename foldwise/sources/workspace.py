@@ -79,6 +79,23 @@ class Workspace:
         writer = _writer(rows, form).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(name), mode="overwrite", partitionBy=list(partition_by))
 
+    def latest_version(self, name: str) -> int:
+        """The highest number among a table's sub-folders `key=number` that are whole; -1 if none."""
+        numbered = [child for child in self.children(name) if child.partition("=")[2].isdigit()]
+        versions = {int(child.partition("=")[2]): child for child in numbered}
+        for version in sorted(versions, reverse=True):
+            if self.is_complete(f"{name}/{versions[version]}"):
+                return version
+        return -1
+
+    def add_version(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a small table's next version. Readers keep getting the last one until it is whole."""
+        return self.replace(f"{name}/version={self.latest_version(name) + 1}", rows)
+
+    def read_latest(self, name: str, schema: str | StructType) -> DataFrame:
+        """The newest whole version that `add_version` stored; no rows if there is none."""
+        return self.read_or_empty(f"{name}/version={self.latest_version(name)}", schema)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table."""
         _writer(rows, "parquet").save(self.path(name), mode="append")

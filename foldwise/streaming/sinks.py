@@ -38,13 +38,13 @@ class StreamedTable:
         return self.workspace.read_or_empty(self.name, stream.schema)
 
     def rewrite(self, stream: DataFrame) -> DataFrame:
-        """Replace the table after every batch, for an aggregate with a few rows at most."""
+        """Store a new version after every batch, for an aggregate with a few rows at most."""
 
         def write(result: DataFrame, _: int) -> None:
-            self.workspace.replace(self.name, result.repartition(1))
+            self.workspace.add_version(self.name, result.repartition(1))
 
         self._run(stream.writeStream.outputMode("complete").foreachBatch(write))
-        return self.workspace.read_or_empty(self.name, stream.schema)
+        return self.workspace.read_latest(self.name, stream.schema)
 
     def upsert(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store only the rows that each batch changed, and return every key's latest version.
@@ -69,21 +69,10 @@ class StreamedTable:
             if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
                 rows = materialize(rows)
                 rows = rows.unionByName(as_of(batch_id - 1).join(rows, list(keys), "left_anti"))
-            self.workspace.replace(self._batch_table(batch_id), rows)
+            self.workspace.replace(f"{self.name}/batch_id={batch_id}", rows)
 
         self._run(stream.writeStream.outputMode("update").foreachBatch(write))
-        return as_of(self._last_batch())
-
-    def _batch_table(self, batch_id: int) -> str:
-        return f"{self.name}/batch_id={batch_id}"
-
-    def _last_batch(self) -> int:
-        """The newest batch that was written to its end."""
-        begun = [int(name.partition("=")[2]) for name in self.workspace.children(self.name)]
-        for batch_id in sorted(begun, reverse=True):
-            if self.workspace.is_complete(self._batch_table(batch_id)):
-                return batch_id
-        return 0
+        return as_of(self.workspace.latest_version(self.name))
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.poll} if self.poll else {"availableNow": True}

@@ -4,16 +4,18 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwise.exams import CATEGORICAL, FEATURES, LABEL, MEASURES, NUMERIC, VALID_CODES, clean_exams
 from foldwise.operators import association, density, normality, profiling
 from foldwise.operators.cleaning import audit_rules
 from foldwise.operators.ordering import shuffle_rows
 from foldwise.runtime import SEED, run_together
-from foldwise.sources.exam_csv import malformed_lines, well_formed_records
+from foldwise.sources.exam_csv import LINE_KEYS, parse_lines
 from foldwise.sources.feature_tables import store_features
 from foldwise.sources.workspace import Workspace
 
+DELIVERY = "delivery"
 CLEANING_REPORT = "reports/cleaning"
 SUMMARY_REPORT = "reports/summary"
 DISTRIBUTION_REPORT = "reports/distribution"
@@ -25,19 +27,32 @@ class Ingested(NamedTuple):
     records: DataFrame
     quarantine: DataFrame
 
+    def statuses(self) -> DataFrame:
+        """Every data line's keys and `status`, with its measures if it is 'ok'."""
+        records = self.records.select(*LINE_KEYS, F.lit("ok").alias("status"), *MEASURES)
+        faulty = self.quarantine.select(*LINE_KEYS, "status")
+        return records.unionByName(faulty, allowMissingColumns=True)
 
-def ingest(lines: DataFrame, workspace: Workspace) -> Ingested:
-    """Store the well-formed lines as typed records and the others with their text and status."""
-    writes = [
-        lambda: workspace.replace("records", well_formed_records(lines)),
-        lambda: workspace.replace("quarantined_lines", malformed_lines(lines)),
-    ]
-    return Ingested(*run_together(workspace.spark, writes))
+
+def ingest(lines: DataFrame, workspace: Workspace, quoted: bool = False) -> Ingested:
+    """Store the well-formed lines as typed records and the others with their text.
+
+    One scan writes both, as the partitions of one table by `status`.
+    """
+    faulty_text = F.expr("IF(status = 'ok', NULL, line_text)")
+    parsed = parse_lines(lines, quoted).withColumn("line_text", faulty_text)
+    stored = workspace.replace(DELIVERY, parsed, ["status"])
+    return Ingested(
+        stored.filter("status = 'ok'").select(*LINE_KEYS, *MEASURES),
+        stored.filter("status != 'ok'").drop(*MEASURES),
+    )
 
 
-def load_and_clean(lines: DataFrame, workspace: Workspace, seed: int = SEED) -> DataFrame:
+def load_and_clean(
+    lines: DataFrame, workspace: Workspace, seed: int = SEED, quoted: bool = False
+) -> DataFrame:
     """Ingest the lines, report what cleaning removes, and store the rest with a shuffled `pos`."""
-    records = ingest(lines, workspace).records
+    records = ingest(lines, workspace, quoted).records
     shuffled = shuffle_rows(clean_exams(records), "line_id", seed)
     writes = [
         lambda: workspace.replace("clean_exams", shuffled.select("line_id", "pos", *MEASURES)),
@@ -68,9 +83,11 @@ def write_reports(exams: DataFrame, row_id: str, workspace: Workspace) -> dict[s
     return dict(zip(reports, run_together(workspace.spark, writes)))
 
 
-def prepare(lines: DataFrame, workspace: Workspace, seed: int = SEED) -> DataFrame:
+def prepare(
+    lines: DataFrame, workspace: Workspace, seed: int = SEED, quoted: bool = False
+) -> DataFrame:
     """Run the whole stage and return its row counts before and after cleaning."""
-    exams = load_and_clean(lines, workspace, seed)
+    exams = load_and_clean(lines, workspace, seed, quoted)
     steps = [
         lambda: write_reports(exams, "line_id", workspace),
         lambda: store_features(workspace, exams, ["line_id", "pos"], FEATURES, LABEL),

@@ -6,7 +6,7 @@ from foldwise.exams import BINARY_LABEL, COMPLETE_FEATURES, FEATURES, LABEL, tra
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.cleaning import keep_valid
 from foldwise.operators.folds import plan_folds
-from foldwise.runtime import SEED, materialize
+from foldwise.runtime import SEED
 from foldwise.sources.feature_tables import load_features, load_scaler
 from foldwise.sources.workspace import Workspace
 
@@ -17,12 +17,13 @@ def exam_training_set(exams: DataFrame, shuffled: bool = False, seed: int = SEED
     return TrainingSet.standardize(rows, "exam_id", FEATURES, LABEL, shuffled=shuffled, seed=seed)
 
 
-def stored_training_set(workspace: Workspace, seed: int = SEED) -> TrainingSet:
-    """The complete, binary-labelled rows of the stored features, in five shuffled folds."""
-    stored = load_features(workspace, FEATURES, LABEL)
-    rows = materialize(keep_valid(stored, (COMPLETE_FEATURES, BINARY_LABEL)))
-    row_id = stored.columns[0]
-    folds = plan_folds(rows, row_id, LABEL, seed=seed)
+def stored_training_set(
+    workspace: Workspace, shuffled: bool = True, seed: int = SEED
+) -> TrainingSet:
+    """The complete, binary-labelled rows of the stored features, in five stratified folds."""
+    rows = keep_valid(load_features(workspace, FEATURES, LABEL), (COMPLETE_FEATURES, BINARY_LABEL))
+    row_id = rows.columns[0]
+    folds = plan_folds(rows, row_id, LABEL, seed=seed if shuffled else None)
     return TrainingSet(rows, row_id, LABEL, load_scaler(workspace, FEATURES), folds, seed)
 
 

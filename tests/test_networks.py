@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from foldwise.exams import FEATURES
-from foldwise.learning import descent
+from foldwise.learning import descent, network, random_search
 from foldwise.learning.models import network_margins
 from foldwise.learning.network import NetworkFit, NetworkSettings, train_networks
 from foldwise.learning.random_search import SearchBudget
@@ -30,7 +30,7 @@ def toy_problem():
 
 
 def backpropagation(dropouts=(0, 0)):
-    return descent.Backpropagation(WIDTHS, dropouts, 10, np.random.default_rng(1))
+    return descent.Backpropagation(WIDTHS, dropouts, np.random.default_rng(1))
 
 
 def gradient_at(weights, batch, dropouts=(0, 0)):
@@ -78,18 +78,51 @@ def test_adam_matches_its_definition_across_epochs():
     np.testing.assert_allclose(state[0], weights, atol=1e-12)
 
 
-def test_averaged_blocks_learn_an_interaction_repeatably(spark):
-    rows = spark.range(8000).selectExpr("id", "sin(id) a", "cos(id * id) b", "int(a * b > 0) AS y")
-    fit = NetworkFit(NetworkSettings((32,), (0.1,), 0.01, 32), held_out=0)
-    with TrainingSet.standardize(rows, "id", ["a", "b"], "y", shuffled=True) as data:
-        first, twin, other = train_networks(
-            data, [fit, fit, fit._replace(seed=(1,))], StoppingRule(max_epochs=8), block_rows=2000
-        )
-        unseen = frame(data.predict(first.model).filter("fold = 0"))
-    assert first.losses == twin.losses != other.losses and len(first.losses) == 8
-    assert (unseen.prediction == unseen.label).mean() > 0.95
+def test_every_batch_gets_a_fresh_mask_at_the_dropout_rate():
+    gradient, active = backpropagation(), np.ones((100, 200), bool)
+    first, second = (gradient._gate(active.copy(), 0.3) for _ in range(2))
+    assert first.mean() == pytest.approx(1, abs=0.02)
+    assert ((first == 0) & (second == 0)).mean() == pytest.approx(0.09, abs=0.01)
+
+
+def interaction(spark, size):
+    rows = spark.range(size).selectExpr("id", "sin(id) a", "cos(id * id) b", "int(a * b > 0) AS y")
+    return TrainingSet.standardize(rows, "id", ["a", "b"], "y", shuffled=True)
+
+
+def test_blocks_averaged_in_groups_learn_an_interaction(spark, monkeypatch):
+    monkeypatch.setattr("foldwise.learning.training_set.BLOCK_ROWS", 2000)
+    fit, rule = NetworkFit(NetworkSettings((32,), (0.1,), 0.01, 32)), StoppingRule(max_epochs=6)
+    with interaction(spark, 8000) as data:
+        [at_once] = train_networks(data, [fit], rule)
+        monkeypatch.setattr(network, "BLOCKS_PER_AVERAGE", 2)
+        [in_groups] = train_networks(data, [fit], rule)
+        unseen = frame(data.predict(in_groups.model).filter("fold = 0"))
+    assert len(in_groups.epochs) == 6 and in_groups.best_loss < at_once.best_loss
+    best = in_groups.epochs[in_groups.best_epoch - 1]
+    assert best.val_accuracy == pytest.approx((unseen.prediction == unseen.label).mean())
+    assert best.val_accuracy > 0.95 and best.train_accuracy > 0.9
     loss = brute_force.mean_log_loss(unseen.label, unseen.score)
-    assert first.best_loss == pytest.approx(loss, rel=1e-5)
+    assert in_groups.best_loss == pytest.approx(loss, rel=1e-5)
+
+
+def test_a_network_trains_alike_alone_and_among_thirty(spark):
+    fit, rule = NetworkFit(NetworkSettings((16,), (0.1,), 0.01, 128)), StoppingRule(max_epochs=2)
+    others = [fit._replace(seed=(number,)) for number in range(1, 30)]
+    with interaction(spark, 45_000) as data:
+        [alone] = train_networks(data, [fit], rule)
+        other, *_, among = train_networks(data, [*others, fit], rule)
+        assert data.blocks.shards == 3
+    assert alone.epochs == among.epochs != other.epochs
+
+
+def test_training_figures_cover_every_training_row(spark):
+    standing_still = NetworkFit(NetworkSettings((16,), (0.0,), 1e-12, 64))
+    with interaction(spark, 3000) as data:
+        [trained] = train_networks(data, [standing_still], StoppingRule(max_epochs=1))
+        seen = frame(data.predict(trained.model).filter("fold != 0"))
+    loss = brute_force.mean_log_loss(seen.label, seen.score)
+    assert trained.epochs[0][:2] == pytest.approx((loss, (seen.prediction == seen.label).mean()))
 
 
 def test_training_stops_ten_epochs_after_its_best(spark, odd_dir):
@@ -150,6 +183,29 @@ def test_a_search_ranks_its_trials_as_its_stored_logs_do(spark, odd_dir, tmp_pat
     assert widths == [*NetworkSettings.from_params(json.loads(ranking.params[0])).units, 1]
 
 
+def test_a_stopped_search_resumes_without_retraining(spark, odd_dir, tmp_path, monkeypatch):
+    budget, trained = SearchBudget(4, 2, StoppingRule(patience=2, max_epochs=2)), []
+    unbroken = studies.random_search_network(spark, odd_dir, tmp_path / "whole", budget).collect()
+
+    def train(data, fits, rule):
+        trained.append(fits[0].seed[1])
+        if len(trained) == 3:
+            raise InterruptedError
+        return train_networks(data, fits, rule)
+
+    monkeypatch.setattr(random_search, "train_networks", train)
+    monkeypatch.setattr(random_search, "waves", lambda trials, _: ([one] for one in trials))
+    with pytest.raises(InterruptedError):
+        studies.random_search_network(spark, odd_dir, tmp_path / "stopped", budget)
+    for _ in range(2):
+        resumed = studies.random_search_network(spark, odd_dir, tmp_path / "stopped", budget)
+        assert resumed.collect() == unbroken and trained == [1, 2, 3, 3, 4]
+    whole, stopped = (
+        load_model(Workspace(spark, tmp_path / name), "network") for name in ("whole", "stopped")
+    )
+    assert whole.to_row() == stopped.to_row()
+
+
 def test_the_final_network_follows_the_latest_decided_search(spark, tmp_path):
     def trial(trial_id, search_id, year, units):
         params = {"num_layers": "1", "units_0": units, "units_1": "64", "learning_rate": "0.01"}
