@@ -8,7 +8,8 @@ _CAPITALS = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 DOCUMENT_STATISTICS_SQL = f"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD}') AS words,
-        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '{WORD}')) AS lines
+        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '{WORD}'))
+            AS lines
     FROM documents),
 windows AS (
     SELECT doc_id, place FROM (SELECT *, unnest(range(1, len(words) - 3)) AS place FROM split)
@@ -16,7 +17,8 @@ windows AS (
 repeated AS (
     SELECT doc_id, count(DISTINCT word_no) AS n
     FROM (SELECT doc_id, unnest(range(place, place + 5)) AS word_no FROM windows) GROUP BY doc_id)
-SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
+SELECT doc_id, len(words) AS n_words,
+    length(coalesce(array_to_string(words, ''), '')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
     len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed

@@ -165,43 +165,43 @@ class _Search:
 
     def links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """Pairs `doc_id` and `label` that connect exactly what the near duplicates connect."""
-        buckets = materialize(members.groupBy("pivot").agg(F.expr(f"{self._blocks()} AS blocks")))
+        blocks_needed = F.expr(f"greatest({self._blocks('doc_id != pivot')}, 1) AS blocks")
+        buckets = materialize(members.groupBy("pivot").agg(blocks_needed))
         own_blocks = """IF(doc_id = pivot, sequence(0, blocks - 1),
             array(pmod(xxhash64(doc_id), blocks)))"""
         blocks = (
             members.join(buckets, "pivot")
             .selectExpr("pivot", "doc_id", "blocks", f"explode({own_blocks}) AS block")
             .join(texts, "doc_id")
+            .groupBy("pivot", "block")
         )
         schema = "pivot long, doc_id long, label long, n_shingles long, text string"
-        linked = materialize(blocks.groupBy("pivot", "block").applyInArrow(self._block(), schema))
+        linked = materialize(blocks.applyInArrow(lambda block: self._link(block), schema))
         links, crowded = linked.select("doc_id", "label"), linked.filter("text IS NOT NULL")
         if crowded.filter("label != pivot").isEmpty():
             return links
         tiles = self._tiles(self._undecided(crowded)).groupBy("pivot", "low", "high")
-        return links.union(tiles.applyInArrow(self._tile(), "doc_id long, label long"))
+        return links.union(tiles.applyInArrow(lambda tile: self._link_across(tile), links.schema))
 
-    def _blocks(self, condition: str = "true") -> str:
+    def _blocks(self, condition: str) -> str:
+        """How many blocks the documents that meet the condition fill; at most one each."""
         places = f"IF({condition}, ceil(n_shingles / {_SHINGLES_PER_PLACE}), 0)"
-        return f"ceil(sum({places}) / {self.block_size})"
-
-    def _block(self):
-        def link_block(block: pa.Table) -> pa.Table:
-            """Label each document, with the pivot if it joined it; crowded buckets keep texts."""
-            ids = block["doc_id"].to_numpy()
-            pivot, blocks = block["pivot"][0].as_py(), block["blocks"][0].as_py()
-            order = np.argsort(ids != pivot, kind="stable")
-            ids, texts = ids[order], block["text"].combine_chunks().take(order)
-            sets, everyone = shingle_sets(texts, self.similarity.shingle_words), np.arange(len(ids))
-            labels = link_sets(sets, ids, everyone, everyone, self.similarity, self.least_estimate)
-            labels[labels == labels[0]] = pivot
-            return pa.table(
-                {"pivot": block["pivot"], "doc_id": ids, "label": labels}
-                | {"n_shingles": [len(own) for own in sets]}
-                | {"text": pc.if_else((ids != pivot) & (blocks > 1), texts, None)}
-            )
-
-        return link_block
+        return f"least(ceil(sum({places}) / {self.block_size}), count_if({condition}))"
+
+    def _link(self, block: pa.Table) -> pa.Table:
+        """Label each document, with the pivot if it joined it; crowded buckets keep texts."""
+        ids = block["doc_id"].to_numpy()
+        pivot, blocks = block["pivot"][0].as_py(), block["blocks"][0].as_py()
+        order = np.argsort(ids != pivot, kind="stable")
+        ids, texts = ids[order], block["text"].combine_chunks().take(order)
+        sets, everyone = shingle_sets(texts, self.similarity.shingle_words), np.arange(len(ids))
+        labels = link_sets(sets, ids, everyone, everyone, self.similarity, self.least_estimate)
+        labels[labels == labels[0]] = pivot
+        return pa.table(
+            {"pivot": block["pivot"], "doc_id": ids, "label": labels}
+            | {"n_shingles": [len(own) for own in sets]}
+            | {"text": pc.if_else((ids != pivot) & (blocks > 1), texts, None)}
+        )
 
     def _undecided(self, crowded: DataFrame) -> DataFrame:
         """The documents of crowded buckets that might still link across blocks.
@@ -272,14 +272,11 @@ class _Search:
             )
         )
 
-    def _tile(self):
-        def link_tile(tile: pa.Table) -> pa.Table:
-            """The documents whose label a link between the two blocks has changed."""
-            tile = tile.sort_by("block")
-            block, before = tile["block"].to_numpy(), tile["label"].to_numpy()
-            low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-            sets = shingle_sets(tile["text"].combine_chunks(), self.similarity.shingle_words)
-            labels = link_sets(sets, before, low, high, self.similarity, self.least_estimate)
-            return pa.table({"doc_id": tile["doc_id"], "label": labels}).filter(labels != before)
-
-        return link_tile
+    def _link_across(self, tile: pa.Table) -> pa.Table:
+        """The documents whose label a link between the two blocks has changed."""
+        tile = tile.sort_by("block")
+        block, before = tile["block"].to_numpy(), tile["label"].to_numpy()
+        low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+        sets = shingle_sets(tile["text"].combine_chunks(), self.similarity.shingle_words)
+        labels = link_sets(sets, before, low, high, self.similarity, self.least_estimate)
+        return pa.table({"doc_id": tile["doc_id"], "label": labels}).filter(labels != before)

@@ -55,7 +55,7 @@ def odd_corpus_dir(tmp_path_factory):
             "source": [("web", "web", "Web", None, "é", "")[at % 6] for at in ids],
             "n_chars": [text and len(text) or None for text in texts],
         },
-        "labels": {"doc_id": [-50, -43, 90, 97], "quality": [0, None, 1, 1], "toxic": [0, 0, None, 0]},
+        "labels": {"doc_id": [-50, -43, 90], "quality": [0, None, 1], "toxic": [0, 0, None]},
         "pages": {"page_id": range(len(ODD_URLS)), "url": ODD_URLS},
     }
     for name, columns in tables.items():

@@ -9,7 +9,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.llm.chat import EVENT_KINDS, ChatTemplate, events_from_turns, fold_events, format_chats
+from foldwise.llm.chat import (
+    EVENT_KINDS,
+    ChatTemplate,
+    events_from_turns,
+    fold_events,
+    format_chats,
+)
 from foldwise.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.support import executed_plan
@@ -73,7 +79,8 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark, template):
     bits = [*vars(template).values(), "\\", "\\u003c", "u003c", "<", "/turn>", "\n", "\U0001f600"]
     hostile = ["".join(draw.choices(bits, k=draw.randint(0, 6))) for _ in range(150)]
     texts = [*hostile, *ODD_TEXTS]
-    turns = [(draw.choice(["assistant", "user", None, hostile[at % 9]]), text) for at, text in enumerate(texts)]
+    roles = ["assistant", "user", None] * 5 + hostile[:9]
+    turns = [(draw.choice(roles), text) for text in texts]
     table = small_table(spark, [(0, at, *turn) for at, turn in enumerate(turns)], TURNS)
     parts = sorted(format_chats(events_from_turns(table), template, turns_per_part=50).collect())
 
@@ -86,7 +93,7 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark, template):
 
 
 def test_tied_and_repeated_rows_are_all_kept_in_a_fixed_order(spark):
-    rows = [(None, "user", "z"), (1, "user", "b"), (1, "user", "a"), (1, "user", "a"), (0, None, None)]
+    rows = [(None, "user", "z"), (1, "user", "b"), *[(1, "user", "a")] * 2, (0, None, None)]
     table = small_table(spark, [(None, *row) for row in rows], TURNS)
     [chat] = format_chats(events_from_turns(with_clashing_columns(table, "seq", "kind"))).collect()
     assert [text for _, text in ChatTemplate().parse(chat.formatted)] == ["", "a", "a", "b", "z"]
@@ -99,7 +106,7 @@ def test_a_huge_conversation_is_spread_over_bounded_parts(spark, as_if_huge):
     assert chats.agg(F.count("*"), F.max("n_turns"), F.sum("n_turns")).first() == (60, 100, 6000)
 
 
-@pytest.mark.parametrize("markers", [("### A", ":", "### B"), ("turn", "\n", "<e>"), ("", " ", "<")])
+@pytest.mark.parametrize("markers", [("##A", ":", "##B"), ("turn", "\n", "<e>"), ("", " ", "<")])
 def test_markers_that_cannot_be_escaped_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)

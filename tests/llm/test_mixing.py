@@ -30,7 +30,9 @@ def test_the_excess_of_a_capped_source_is_shared_again(spark):
     assert dict(found.collect()) == {source: 2 * size for source, size in sizes}
 
 
-@pytest.mark.parametrize(("population", "marked", "draws"), [(20, 7, 12), (9, 8, 5), (400, 90, 200)])
+@pytest.mark.parametrize(
+    ("population", "marked", "draws"), [(20, 7, 12), (9, 8, 5), (400, 90, 200)]
+)
 def test_draws_follow_the_hypergeometric_law(spark, population, marked, draws):
     draw = hypergeometric(f"{population}L", f"{marked}L", f"{draws}L", 1, "id")
     drawn = frame(spark.range(8000).selectExpr(f"{draw} AS k")).k

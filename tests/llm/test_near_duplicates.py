@@ -26,7 +26,9 @@ def plain_components(size, links):
 
 def all_pairs(texts, percent):
     split = [re.findall(WORD, (text or "").encode().lower().decode()) for text in texts]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split]
+    sets = [
+        {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split
+    ]
     links = (
         (one, other)
         for (one, first), (other, second) in combinations(enumerate(sets), 2)

@@ -41,9 +41,11 @@ def test_verdicts_equal_a_scan_of_all_rules(spark, tmp_path, digest_bits):
 
 
 def test_odd_rules_and_clashing_columns(spark):
-    rules = [("A.org", None, "allow"), ("a.org", "", "block"), (None, "/", "block"), ("b", "/", None)]
+    rules = [("A.org", None, "allow"), ("a.org", "", "block")]
+    rules += [(None, "/", "block"), ("b", "/", None)]
     index = UrlIndex.build(small_table(spark, rules, RULES))
-    pages = small_table(spark, [("http://x.a.org",), ("http://b/",), (None,), (None,)], "path string")
+    urls = [("http://x.a.org",), ("http://b/",), (None,), (None,)]
+    pages = small_table(spark, urls, "path string")
     judged = judge_urls(with_clashing_columns(pages, "host", "RULE"), index, url="path")
     assert judged.select("host", "path", "rule", "verdict").collect() == [
         ("x.a.org", "", "a.org", "block"),
