@@ -21,7 +21,8 @@ from foldwise.study.recording import record_model_rows
 from foldwise.study.training_data import exam_training_set
 
 _KINDS = (LOGISTIC, SVM, BOOSTED_TREES, NETWORK)
-_RUN_TOTALS = "run_id bigint, n bigint, mean_score double, predicted_positives bigint, changed bigint"
+_RUN_TOTALS = """run_id bigint, n bigint, mean_score double, predicted_positives bigint,
+    changed bigint"""
 
 
 def score_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,8 @@ def predict_new_deliveries(
         name = store_best_model(data, grids, workspace)
     lines = delivered_lines(spark, data_dir, csv_path)
     scored = score_delivery(lines, load_model(workspace, name), workspace)
-    return scored.select("line_id", F.lit(name).alias("model_name"), "status", "score", "prediction")
+    model_name = F.lit(name).alias("model_name")
+    return scored.select("line_id", model_name, "status", "score", "prediction")
 
 
 def _score_with_kinds(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:

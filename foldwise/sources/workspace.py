@@ -80,7 +80,7 @@ class Workspace:
         writer.save(self.path(name), mode="overwrite", partitionBy=list(partition_by))
 
     def latest_version(self, name: str) -> int:
-        """The highest number among a table's sub-folders `key=number` that are whole; -1 if none."""
+        """The highest number among a table's whole sub-folders `key=number`; -1 if none."""
         numbered = [child for child in self.children(name) if child.partition("=")[2].isdigit()]
         versions = {int(child.partition("=")[2]): child for child in numbered}
         for version in sorted(versions, reverse=True):
@@ -89,7 +89,7 @@ class Workspace:
         return -1
 
     def add_version(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a small table's next version. Readers keep getting the last one until it is whole."""
+        """Store a small table's next version. Readers get the last one until it is whole."""
         return self.replace(f"{name}/version={self.latest_version(name) + 1}", rows)
 
     def read_latest(self, name: str, schema: str | StructType) -> DataFrame:
