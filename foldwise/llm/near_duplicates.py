@@ -27,6 +27,7 @@ from xxhash import xxh3_128_digest
 from foldwise.llm.batches import annotate, lists
 from foldwise.llm.components import connected_components
 from foldwise.llm.expressions import column, or_empty
+from foldwise.llm.screening import screen
 from foldwise.llm.shingles import Similarity, link_sets, shingle_sets
 from foldwise.runtime import materialize
 
@@ -84,17 +85,23 @@ def drop_near_duplicates(
     """The rows that `near_duplicate_classes` keeps, with all their columns.
 
     Of rows that repeat a kept id, the one with the longest text stays. Rows without an id all stay.
+    Only the rows that might go are shuffled.
     """
-    classes = near_duplicate_classes(docs, similarity, doc_id=doc_id, text=text)
+    contested = materialize(
+        near_duplicate_classes(docs, similarity, doc_id=doc_id, text=text)
+        .groupBy("doc_id")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+        .filter("copies > 1 OR NOT kept")
+    )
     rows = docs.select(column(doc_id).cast("long"), F.octet_length(column(text)), F.struct("*"))
+    possible, cleared = screen(rows.toDF("doc_id", "length", "row"), contested, "doc_id")
     longest = Window.partitionBy("doc_id").orderBy(F.desc("length"), F.col("row")[text])
     return (
-        rows.toDF("doc_id", "length", "row")
-        .join(classes.filter("kept"), "doc_id", "left_semi")
+        possible.join(contested.filter("NOT kept"), "doc_id", "left_anti")
         .withColumn("rank", F.row_number().over(longest))
         .filter("rank = 1")
         .select("row.*")
-        .union(docs.filter(column(doc_id).isNull()))
+        .union(cleared.select("row.*"))
     )
 
 
