@@ -9,18 +9,29 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.llm.expressions import columns_except, or_empty
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
 SLICE_BYTES = 1 << 20
 
 Describe = Callable[[Iterator[pa.Array]], Iterator[Sequence]]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session names a size of its own.
+
+    Spark's default of 64 MiB is held several times over per task, all of it outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def annotate(
     rows: DataFrame, text: Column, schema: str, describe: Describe, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -30,6 +41,7 @@ def annotate(
     the new columns of each slice. Only the text goes to Python. New columns replace old ones of
     the same name.
     """
+    bound_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -39,6 +51,8 @@ def annotate(
         for columns in describe(texts):
             arrays = [pa.array(new, field.type) for new, field in zip(columns, fields, strict=True)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        # The worker lives on, and would keep Arrow's freed memory from the next job.
+        pa.default_memory_pool().release_unused()
 
     # Filters are not pushed through a generator, so one on a new column costs no second call.
     added = F.inline(F.array(described(F.make_valid_utf8(or_empty(text)))))
@@ -46,9 +60,9 @@ def annotate(
 
 
 def slice_bounds(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Consecutive row ranges that each hold at most `size` bytes beside their first value."""
-    ends = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+    """Consecutive row ranges that each hold at most `size` bytes beside their last value."""
+    offsets = bounds_of(pc.binary_length(values).to_numpy())[:-1]
+    starts = np.flatnonzero(np.diff(offsets // size, prepend=-1))
     return pairwise([*starts.tolist(), len(values)])
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.llm.batches import bound_batches
 from foldwise.llm.expressions import column, or_empty, uniform
 from foldwise.runtime import SEED, small_table
 
@@ -19,6 +20,7 @@ def labelled_sample(
     times the number of labels, so the texts are picked up without a shuffle. Rows with a null id
     or label are not used.
     """
+    bound_batches(docs.sparkSession)
     known = labels.select(column(doc_id).alias("doc_id"), column(label).alias("label")).dropna()
     present = docs.select(
         column(doc_id).alias("doc_id"), F.make_valid_utf8(or_empty(column(text))).alias("text")

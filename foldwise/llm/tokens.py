@@ -13,11 +13,11 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from foldwise.llm.batches import binary_runs, bounds_of, lists, raw_bytes
+from foldwise.llm.batches import BATCH_BYTES, binary_runs, bounds_of, lists, raw_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # Texts that are tokenized together. Each distinct word among them is tokenized only once.
-TOKENIZED_BYTES = 4 << 20
+TOKENIZED_BYTES = BATCH_BYTES
 
 # How a byte-level tokenizer splits a text before it merges.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
