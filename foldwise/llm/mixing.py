@@ -113,10 +113,11 @@ def mix_sources(
     shuffled = Window.partitionBy("shard").orderBy(
         F.expr(seeded_hash(seed, "shard order", "doc_id", "epoch")), "doc_id", "epoch"
     )
+    # Without the hint, Spark would size the dealt blocks by the tree's root and broadcast them.
     placements = (
         _streams(sizes, rows or 0, max_epochs, seed)
         .withColumn("block", F.expr(f"before div {block_words}"))
-        .join(dealt, ["source_no", "block"])
+        .join(dealt.hint("merge"), ["source_no", "block"])
         .withColumn("position", F.row_number().over(shuffled) - 1)
     )
     return Mix(

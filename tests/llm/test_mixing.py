@@ -90,3 +90,9 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
 def test_the_job_runs_no_python(spark, small_dir):
     plan = executed_plan(jobs.source_mix(spark, small_dir))
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian"))
+
+
+def test_the_dealt_blocks_are_never_broadcast(docs):
+    plan = executed_plan(mix_sources(docs, [3, 1, 2]).placements)
+    joins = [line for line in plan.splitlines() if "Join" in line and "block#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
