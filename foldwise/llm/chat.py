@@ -10,7 +10,8 @@ of the message that it concerns), `kind`, `role` and `text`. The kinds are
     delete      withdraws the message, until one of the above but a delta brings it back
 
 Conversations are cut into parts of `turns_per_part` turns, so that one of any length spreads over
-many tasks and rows. Most have a single part. Folding and rendering share one shuffle.
+many tasks and rows. Most have a single part. Folding and rendering share one shuffle, and need none
+if the log is partitioned by conversation already.
 """
 
 import re
@@ -113,6 +114,8 @@ def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
     message = ("conv_id", "part", "turn")
     order = ("seq", "rank", "text", "role")
     event = F.struct(*order)
+    # Partitioned by part and not by message, so that the rendering can reuse its shuffle.
+    within_part = Window.partitionBy("conv_id", "part").orderBy("turn", *map(F.desc, order))
     newest_first = Window.partitionBy(*message).orderBy(*map(F.desc, order))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     is_live = (F.count_if(F.col("kind") != "delta").over(later) == 0) & ~event.eqNullSafe(
@@ -131,8 +134,8 @@ def fold_events(events: DataFrame, turns_per_part: int = 512) -> DataFrame:
             or_empty(F.col("text")).alias("text"),
         )
         .filter("turn IS NOT NULL AND rank > 0")
-        .repartition("conv_id", "part")
-        .withColumns({"is_live": is_live, "age": F.row_number().over(newest_first)})
+        .withColumn("age", F.row_number().over(within_part))
+        .withColumn("is_live", is_live)
         .groupBy(*message)
         .agg(
             or_empty(F.min_by("role", F.when(F.isnotnull("role"), F.col("age")))).alias("role"),

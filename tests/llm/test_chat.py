@@ -4,7 +4,7 @@ All chat turns here are made up for the tests.
 """
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from foldwise.llm.chat import (
 )
 from foldwise.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.support import executed_plan
+from tests.support import executed_plan, settings
 
 EVENTS = "conv_id long, seq long, turn long, kind string, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -100,10 +100,18 @@ def test_tied_and_repeated_rows_are_all_kept_in_a_fixed_order(spark):
     assert format_chats(events_from_turns(table.limit(0))).count() == 0
 
 
+def test_a_table_of_turns_is_numbered_folded_and_rendered_in_one_shuffle(spark):
+    table = spark.range(60).selectExpr("id % 7 conv_id", "id turn", "'user' role", "'hi' text")
+    assert executed_plan(format_chats(events_from_turns(table))).count("Exchange") == 1
+
+
 def test_a_huge_conversation_is_spread_over_bounded_parts(spark, as_if_huge):
     table = spark.range(6000).selectExpr("0L conv_id", "0L turn", "'user' role", "string(id) text")
     chats = format_chats(events_from_turns(table), turns_per_part=100)
     assert chats.agg(F.count("*"), F.max("n_turns"), F.sum("n_turns")).first() == (60, 100, 6000)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = chats.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(part.task for part in placed).values()) <= 20
 
 
 @pytest.mark.parametrize("markers", [("##A", ":", "##B"), ("turn", "\n", "<e>"), ("", " ", "<")])
