@@ -9,7 +9,7 @@ partial sums are added up in a tree of `groupBy`s.
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import chain
 from typing import Any, NamedTuple, Self
 
@@ -51,6 +51,7 @@ class Blocks:
 
     def __init__(self, packed: DataFrame, shards: int, partitions: int) -> None:
         self._table = materialize(packed).persist()
+        self._per_kernel = cache(partial(_repeated, self._table))
         self._partitions = partitions
         self.shards = shards
 
@@ -102,20 +103,19 @@ class Blocks:
         results are the same in any company.
         """
         context = self._table.sparkSession.sparkContext
-        sent = context.broadcast([cloudpickle.dumps(kernel) for kernel in kernels])
-        chosen = self._table
+        sent = context.broadcast(cloudpickle.dumps(kernels))
+        chosen = self._per_kernel(len(kernels))
         if shards is not None and len(shards) < self.shards:
             chosen = chosen.filter(f"shard >= {shards.start} AND shard < {shards.stop}")
-        scans = (chosen.selectExpr("*", f"{at} AS kernel") for at in range(len(kernels)))
 
         def merge_sources(table: pa.Table) -> pa.Table:
-            merged = _merge_payloads(table.sort_by("source")["payload"].to_pylist(), combine)
+            merged = _merge_partials(table, combine)
             return pa.table(_as_partials(table["parent"][0].as_py(), merged))
 
         try:
             sources = self._partitions
             run = partial(_run_kernel, sent, combine, sources)
-            partials = reduce(DataFrame.union, scans).mapInArrow(run, _PARTIALS)
+            partials = chosen.mapInArrow(run, _PARTIALS)
             while sources > FAN_IN:
                 partials = (
                     partials.withColumn("parent", F.expr(f"source div {FAN_IN}"))
@@ -123,10 +123,9 @@ class Blocks:
                     .applyInArrow(merge_sources, _PARTIALS)
                 )
                 sources = math.ceil(sources / FAN_IN)
-            results = sorted(partials.collect(), key=lambda row: row.source)
+            return _merge_partials(partials.toArrow(), combine)
         finally:
             sent.destroy()
-        return _merge_payloads((row.payload for row in results), combine)
 
     def close(self) -> None:
         """Release the cache."""
@@ -194,12 +193,18 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield Block(*pickle.loads(arrays.as_buffer()), shard.as_py())
 
 
+def _repeated(table: DataFrame, kernels: int) -> DataFrame:
+    """The table once for each `kernel` number, every copy in partitions of its own."""
+    scans = (table.selectExpr("*", f"{at} AS kernel") for at in range(kernels))
+    return reduce(DataFrame.union, scans)
+
+
 def _run_kernel(
     sent: Broadcast, combine: np.ufunc, partitions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    kernel = pickle.loads(sent.value[first["kernel"][0].as_py()])
+    kernel = pickle.loads(sent.value)[first["kernel"][0].as_py()]
     blocks = _unpack(chain([first], batches))
     merged = merge((item for block in blocks for item in kernel(block)), combine)
     yield _as_partials(first["shard"][0].as_py() % partitions, merged)
@@ -215,5 +220,6 @@ def _as_partials(source: int, merged: Mapping[Hashable, np.ndarray]) -> pa.Recor
     )
 
 
-def _merge_payloads(payloads: Iterable[bytes], combine: np.ufunc) -> dict[Hashable, np.ndarray]:
-    return merge(map(pickle.loads, payloads), combine)
+def _merge_partials(partials: pa.Table, combine: np.ufunc) -> dict[Hashable, np.ndarray]:
+    by_source, payloads = np.argsort(partials["source"].to_numpy()), partials["payload"]
+    return merge((pickle.loads(payloads[at].as_buffer()) for at in by_source.tolist()), combine)
