@@ -116,6 +116,25 @@ def test_a_network_trains_alike_alone_and_among_thirty(spark):
     assert alone.epochs == among.epochs != other.epochs
 
 
+def test_a_waiting_network_takes_the_place_of_one_that_stops(spark, monkeypatch):
+    learning, standing_still = (NetworkSettings((16,), (0.0,), rate, 64) for rate in (0.01, 1e-30))
+    fits = [NetworkFit(learning), *(NetworkFit(standing_still, seed=(at,)) for at in range(2))]
+    rule, company, run_epoch = StoppingRule(patience=1, max_epochs=5), [], network._run_epoch
+
+    def watched(blocks, running, rule):
+        company.append(list(running))
+        return run_epoch(blocks, running, rule)
+
+    with interaction(spark, 3000) as data:
+        at_once = list(train_networks(data, fits, rule))
+        monkeypatch.setattr(network, "WAVE_BYTES", 2 * network.state_bytes(2, learning))
+        monkeypatch.setattr(network, "_run_epoch", watched)
+        in_turn = list(train_networks(data, fits, rule))
+    assert company == 3 * [[0, 1]] + 3 * [[0, 2]]
+    for first, second in zip(at_once, in_turn, strict=True):
+        assert (first.epochs, first.model.to_row()) == (second.epochs, second.model.to_row())
+
+
 def test_training_figures_cover_every_training_row(spark):
     standing_still = NetworkFit(NetworkSettings((16,), (0.0,), 1e-12, 64))
     with interaction(spark, 3000) as data:
@@ -184,14 +203,18 @@ def test_a_search_ranks_its_trials_as_its_stored_logs_do(spark, odd_dir, tmp_pat
 
 
 def test_a_stopped_search_resumes_without_retraining(spark, odd_dir, tmp_path, monkeypatch):
-    budget, trained = SearchBudget(4, 2, StoppingRule(patience=2, max_epochs=2)), []
+    budget, trained, requested = SearchBudget(4, 2, StoppingRule(patience=2, max_epochs=2)), [], []
     unbroken = studies.random_search_network(spark, odd_dir, tmp_path / "whole", budget).collect()
 
     def train(data, fits, rule):
-        trained.append(fits[0].seed[1])
-        if len(trained) == 3:
-            raise InterruptedError
-        return train_networks(data, fits, rule)
+        requested.append(sorted({fit.seed[1] for fit in fits}))
+        for fit, result in zip(fits, train_networks(data, fits, rule), strict=True):
+            _, trial_no, execution = fit.seed
+            if execution == 0:
+                trained.append(trial_no)
+            if len(trained) == 3:
+                raise InterruptedError
+            yield result
 
     monkeypatch.setattr(random_search, "train_networks", train)
     monkeypatch.setattr(random_search, "waves", lambda trials, _: ([one] for one in trials))
@@ -200,6 +223,7 @@ def test_a_stopped_search_resumes_without_retraining(spark, odd_dir, tmp_path, m
     for _ in range(2):
         resumed = studies.random_search_network(spark, odd_dir, tmp_path / "stopped", budget)
         assert resumed.collect() == unbroken and trained == [1, 2, 3, 3, 4]
+    assert requested == [[1, 2, 3, 4], [3, 4]]
     whole, stopped = (
         load_model(Workspace(spark, tmp_path / name), "network") for name in ("whole", "stopped")
     )
