@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.columns import seeded_hash
 from foldwise.llm.expressions import column, columns_except, or_empty, uniform, words
 from foldwise.llm.offsets import running_offsets
+from foldwise.llm.shuffles import widened
 from foldwise.runtime import SEED, materialize, task_count
 
 # Bounds the table of targets, which is broadcast, and the list of sources in a node of the tree.
@@ -34,11 +35,12 @@ class Mix:
 
     `sizes` has `doc_id`, `size`, `source`, `source_size` and `target` for every document.
     `placements` has `doc_id`, `source`, `size`, `epoch`, `shard` and `position` for every copy
-    that the mix takes.
+    that the mix takes. `text_bytes` is about the size of the corpus, or of the mix if it is larger.
     """
 
     sizes: DataFrame
     placements: DataFrame
+    text_bytes: int
 
     def documents(
         self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source"
@@ -52,14 +54,15 @@ class Mix:
         rows = docs.select(
             *_identity(doc_id, text, source), F.struct(*columns_except(docs, added)).alias("row")
         )
-        return (
-            rows.select("doc_id", "row", F.row_number().over(longest).alias("rank"))
+        mixed = (
+            widened(rows, "doc_id", self.text_bytes)
+            .select("doc_id", "row", F.row_number().over(longest).alias("rank"))
             .filter("rank = 1")
             .join(self.placements, "doc_id")
             .select("row.*", *added)
             .repartition("shard")
-            .sortWithinPartitions("shard", "position")
         )
+        return widened(mixed, "shard", self.text_bytes).sortWithinPartitions("shard", "position")
 
 
 def mix_sources(
@@ -91,17 +94,22 @@ def mix_sources(
         counted.filter("doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max(F.struct("length", "source", "n")).alias("longest"))
-        .selectExpr("doc_id", "longest.source AS own_source", "bigint(longest.n) AS size")
+        .selectExpr(
+            "doc_id", "longest.source AS own_source", "bigint(longest.n) AS size", "longest.length"
+        )
     )
     per_source = measured.groupBy(F.col("own_source").alias("source")).agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("docs")
+        F.sum("size").alias("source_size"),
+        F.count("*").alias("docs"),
+        F.sum("length").alias("bytes"),
     )
     targets = materialize(
         source_targets(per_source, weights, budget, max_epochs).withColumn(
             "blocks", F.ceil(F.col("target") / block_words)
         )
     )
-    sources, rows, blocks = targets.agg(F.count("*"), F.sum("docs"), F.sum("blocks")).first()
+    totals = targets.agg(F.count("*"), F.sum("docs"), F.sum("blocks"), F.sum("bytes"))
+    sources, rows, blocks, text_bytes = totals.first()
     if sources > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
 
@@ -123,6 +131,7 @@ def mix_sources(
     return Mix(
         sizes.select("doc_id", "size", "source", "source_size", "target"),
         placements.select("doc_id", "source", "size", "epoch", "shard", "position"),
+        math.ceil((text_bytes or 0) * max(min(budget, max_epochs), 1)),
     )
 
 

@@ -23,6 +23,7 @@ from foldwise.functions.columns import seeded_hash
 from foldwise.llm.batches import annotate, binary_runs, bounds_of, raw_bytes, slice_bounds, spread
 from foldwise.llm.expressions import column
 from foldwise.llm.offsets import running_offsets
+from foldwise.llm.shuffles import widened
 from foldwise.llm.tokens import TOKENIZED_BYTES, Encoder, Vocabulary
 from foldwise.runtime import SEED, materialize
 
@@ -31,6 +32,8 @@ MAX_QUEUES = 256
 # Deficits are whole numbers of this fraction of a token, so that they add up exactly.
 CREDITS_PER_TOKEN = 1 << 14
 
+# What a document's place in its queue takes in the join with its tokens.
+_PLACE_BYTES = 128
 _DOCUMENT_COLUMNS = ("doc_id", "source", "copy", "doc_tokens")
 _PIECE_SCHEMA = "start long, length long, sequence_id long, offset long, ids binary"
 
@@ -132,7 +135,9 @@ def pack_mixture(
         "doc_tokens",
         row_count,
     )
-    placed = tokens.select("key", "ids").join(queued.hint("shuffle_hash"), "key")
+    moved_bytes = (total or 0) * np.dtype(vocabulary.dtype).itemsize + row_count * _PLACE_BYTES
+    keyed = widened(tokens.select("key", "ids"), "key", moved_bytes)
+    placed = keyed.join(queued.hint("shuffle_hash"), "key")
     schema = f"{placed.select(*_DOCUMENT_COLUMNS).schema.toDDL()}, {_PIECE_SCHEMA}"
     cut = partial(_cut, RoundRobin.of(sizes, targets, window, grain), window, vocabulary.dtype)
     return placed.select(*_DOCUMENT_COLUMNS, "queue", "before", "ids").mapInArrow(cut, schema)

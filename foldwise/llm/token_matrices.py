@@ -30,6 +30,7 @@ from foldwise.functions.columns import seeded_hash
 from foldwise.llm.batches import annotate, binary_runs, bounds_of, lists, raw_bytes, spread
 from foldwise.llm.expressions import column, or_empty
 from foldwise.llm.files import fetch, publish
+from foldwise.llm.shuffles import widened
 from foldwise.llm.tokens import TOKENIZED_BYTES, Encoder, Vocabulary
 from foldwise.runtime import SEED
 from foldwise.sources.workspace import Workspace
@@ -187,15 +188,14 @@ def write_token_matrices(
     size = named.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     id_type = named.schema["doc_id"].dataType.simpleString()
     schema = f"shard long, row long, doc_ids array<{id_type}>, doc_starts array<long>"
-    index = (
+    dealt = (
         annotate(named, named.text, "parts array<binary>", split, TOKENIZED_BYTES)
         .select("doc_id", F.posexplode("parts").alias("part", "ids"))
         .selectExpr("doc_id", f"part * {width}L AS start", "ids")
         .withColumn("draw", F.expr(seeded_hash(seed, "segment", "doc_id", "start", "ids")))
         .withColumn("shard", F.pmod("draw", F.lit(math.ceil(size / shard_bytes))))
-        .groupBy("shard")
-        .applyInArrow(pack, schema)
     )
+    index = widened(dealt, "shard", size).groupBy("shard").applyInArrow(pack, schema)
     workspace.replace(_INDEX, index)
 
 
