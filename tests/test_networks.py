@@ -116,6 +116,23 @@ def test_a_network_trains_alike_alone_and_among_thirty(spark):
     assert alone.epochs == among.epochs != other.epochs
 
 
+def test_networks_share_their_tasks_once_the_blocks_fill_the_cores(spark, monkeypatch):
+    monkeypatch.setattr("foldwise.learning.training_set.BLOCK_ROWS", 500)
+    fits = [NetworkFit(NetworkSettings((16,), (0.1,), 0.01, 64), seed=(at,)) for at in range(4)]
+    rule, tasks_per_partition, logs = StoppingRule(max_epochs=1), [], []
+    with interaction(spark, 1000) as data:
+
+        def counted(kernels, shards, reduce_each=data.blocks.reduce_each):
+            tasks_per_partition.append(len(kernels))
+            return reduce_each(kernels, shards=shards)
+
+        monkeypatch.setattr(data.blocks, "reduce_each", counted)
+        for cores in (2, 8):
+            monkeypatch.setattr("foldwise.learning.blocks.core_count", lambda _, n=cores: n)
+            logs.append([trained.epochs for trained in train_networks(data, fits, rule)])
+    assert tasks_per_partition == [1, 1, 4, 4] and logs[0] == logs[1]
+
+
 def test_a_waiting_network_takes_the_place_of_one_that_stops(spark, monkeypatch):
     learning, standing_still = (NetworkSettings((16,), (0.0,), rate, 64) for rate in (0.01, 1e-30))
     fits = [NetworkFit(learning), *(NetworkFit(standing_still, seed=(at,)) for at in range(2))]
