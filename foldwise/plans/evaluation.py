@@ -47,6 +47,7 @@ def pool_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         by=["run_id"],
         keys=["fold", "exam_id"],
         condense=lambda rows: rows.dropDuplicates(list(PREDICTION_KEY)),
+        identity=PREDICTION_KEY,
     )
     return unite(part.numbered("pos") for part in parts).selectExpr(
         *PREDICTION_KEY,
