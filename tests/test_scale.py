@@ -113,6 +113,7 @@ def many_runs_dir(spark, tmp_path_factory):
         evaluation.pooled_versus_fold_metrics,
         records.append_metrics_history,
         evaluation.model_leaderboard,
+        records.evaluation_report,
     ],
 )
 def test_predictions_are_dealt_to_tasks_by_their_number(spark, many_runs_dir, monkeypatch, job):
