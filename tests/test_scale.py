@@ -116,6 +116,7 @@ def many_runs_dir(spark, tmp_path_factory):
         records.evaluation_report,
         records.log_runs,
         evaluation.pool_fold_predictions,
+        evaluation.fold_metrics,
     ],
 )
 def test_predictions_are_dealt_to_tasks_by_their_number(spark, many_runs_dir, monkeypatch, job):
