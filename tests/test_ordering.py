@@ -29,6 +29,12 @@ def test_totals_and_neighbours_cross_the_slices_of_a_hot_null_key(spark, descend
     np.testing.assert_array_equal(result.id_next, teams.id.shift(-1))
 
 
+def test_a_task_has_room_for_several_slices(spark):
+    with settings(spark, {ROWS_PER_TASK_SETTING: 1000}):
+        [whole] = order_groups(spark.range(0, 40_000, 1, 4), (), ["id"])
+    assert whole.rows.groupBy("_slice").count().agg(F.max("count")).first()[0] < 500
+
+
 def test_a_whole_table_is_numbered_without_a_single_partition(spark):
     numbered = number_rows(spark.range(5000).selectExpr("md5(string(id)) AS name"), ["name"])
     assert list(frame(numbered, "name").pos) == list(range(5000))

@@ -129,6 +129,32 @@ def test_predictions_are_dealt_to_tasks_by_their_number(spark, many_runs_dir, mo
     assert 0 < largest_shuffle_read(spark, group) < 6000
 
 
+@pytest.fixture(scope="module")
+def modest_run_dir(spark, many_runs_dir, tmp_path_factory):
+    """The same 24,000 predictions, of which the largest run holds only 2,900."""
+    folder = tmp_path_factory.mktemp("modest_run")
+    spark.read.parquet(f"{many_runs_dir}/predictions.parquet").selectExpr(
+        "IF(exam_id < 2900, 100, exam_id % 100) run_id", "* EXCEPT (run_id)"
+    ).write.parquet(str(folder / "predictions.parquet"))
+    spark.read.parquet(f"{many_runs_dir}/runs.parquet").write.parquet(str(folder / "runs.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        records.append_metrics_history,
+    ],
+)
+def test_a_large_run_is_split_however_small_its_share(spark, modest_run_dir, monkeypatch, job):
+    monkeypatch.setattr("foldwise.operators.ordering._ROWS_PER_PARTITION", 700)
+    spark.sparkContext.setJobGroup(group := f"split {job.__name__}", "modest run")
+    with settings(spark, {ROWS_PER_TASK_SETTING: 700}):
+        assert job(spark, modest_run_dir).toArrow().num_rows
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < largest_shuffle_read(spark, group) < 2400
+
+
 def test_spark_runs_a_task_per_block_and_kernel(spark):
     rows = spark.range(300).selectExpr("id", "id AS x", "id % 2 AS y")
     with TrainingSet.standardize(rows, "id", ["x"], "y").pack(block_rows=100) as blocks:
