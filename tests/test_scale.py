@@ -146,6 +146,7 @@ def modest_run_dir(spark, many_runs_dir, tmp_path_factory):
         records.append_metrics_history,
         evaluation.model_leaderboard,
         records.evaluation_report,
+        records.log_runs,
     ],
 )
 def test_a_large_run_is_split_however_small_its_share(spark, modest_run_dir, monkeypatch, job):
