@@ -11,7 +11,7 @@ from foldwise.learning import descent, network, random_search
 from foldwise.learning.models import network_margins
 from foldwise.learning.network import NetworkFit, NetworkSettings, train_networks
 from foldwise.learning.random_search import SearchBudget
-from foldwise.learning.training_set import TrainingSet
+from foldwise.learning.training_set import NO_FOLD, TrainingSet
 from foldwise.operators.early_stopping import StoppingRule
 from foldwise.operators.trials import ranked_trials
 from foldwise.plans import scoring, searches, studies, training
@@ -152,6 +152,28 @@ def test_a_waiting_network_takes_the_place_of_one_that_stops(spark, monkeypatch)
         assert (first.epochs, first.model.to_row()) == (second.epochs, second.model.to_row())
 
 
+@pytest.mark.parametrize("rule", [StoppingRule(patience=2), StoppingRule(max_epochs=2)])
+def test_a_refit_trains_no_epoch_beyond_the_one_it_keeps(spark, monkeypatch, rule):
+    settings = NetworkSettings((16,), (0.1,), 0.2, 64)
+    folds, run_epoch = [], network._run_epoch
+
+    def watched(blocks, running, rule):
+        folds.extend(run.fit.held_out for run in running.values())
+        return run_epoch(blocks, running, rule)
+
+    with interaction(spark, 1000) as data:
+        [twin] = train_networks(data, [NetworkFit(settings)], rule)
+        plain = network._Execution.begin(data, NetworkFit(settings, NO_FOLD))
+        for _ in range(twin.best_epoch):
+            run_epoch(data.blocks, {0: plain}, StoppingRule(patience=twin.best_epoch))
+        monkeypatch.setattr(network, "_run_epoch", watched)
+        refit = network.refit_network(data, settings, rule)
+    assert folds.count(NO_FOLD) == refit.best_epoch == twin.best_epoch < folds.count(0)
+    assert refit.best_loss == twin.best_loss
+    weights = [part.ravel() for layer in refit.model.layers for part in layer]
+    np.testing.assert_array_equal(np.concatenate(weights), plain.state[0])
+
+
 def test_training_figures_cover_every_training_row(spark):
     standing_still = NetworkFit(NetworkSettings((16,), (0.0,), 1e-12, 64))
     with interaction(spark, 3000) as data:
