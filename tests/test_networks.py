@@ -133,6 +133,22 @@ def test_networks_share_their_tasks_once_the_blocks_fill_the_cores(spark, monkey
     assert tasks_per_partition == [1, 1, 4, 4] and logs[0] == logs[1]
 
 
+def test_wide_networks_are_spread_over_short_tasks(spark, monkeypatch):
+    monkeypatch.setattr("foldwise.learning.blocks.core_count", lambda _: 1)
+    wide = NetworkSettings((256, 256), (0.1, 0.1), 0.01, 64)
+    fits, tasks_per_partition = [NetworkFit(wide, seed=(at,)) for at in range(5)], []
+    with interaction(spark, 500) as data:
+
+        def counted(kernels, shards, reduce_each=data.blocks.reduce_each):
+            tasks_per_partition.append(len(kernels))
+            return reduce_each(kernels, shards=shards)
+
+        monkeypatch.setattr(data.blocks, "reduce_each", counted)
+        *_, among = train_networks(data, fits, StoppingRule(max_epochs=1))
+        [alone] = train_networks(data, fits[-1:], StoppingRule(max_epochs=1))
+    assert tasks_per_partition == [3, 3, 1, 1] and alone.epochs == among.epochs
+
+
 def test_a_waiting_network_takes_the_place_of_one_that_stops(spark, monkeypatch):
     learning, standing_still = (NetworkSettings((16,), (0.0,), rate, 64) for rate in (0.01, 1e-30))
     fits = [NetworkFit(learning), *(NetworkFit(standing_still, seed=(at,)) for at in range(2))]
