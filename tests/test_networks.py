@@ -78,6 +78,22 @@ def test_adam_matches_its_definition_across_epochs():
     np.testing.assert_allclose(state[0], weights, atol=1e-12)
 
 
+def test_adam_works_on_aligned_copies_of_its_state():
+    weights, rows, labels = toy_problem()
+    state, kept = np.stack([weights, 0 * weights, 0 * weights]), []
+
+    class Watched(descent.Backpropagation):
+        def __call__(self, matrices, gradients, batch):
+            kept.extend([matrices[0], gradients[0]])
+            super().__call__(matrices, gradients, batch)
+
+    for _ in range(8):
+        gradient = Watched(WIDTHS, (0.5, 0.2), np.random.default_rng(1))
+        descent.run_adam(state, gradient, descent.mini_batches(rows, labels, 10), 0.01)
+    assert {matrix.ctypes.data % 64 for matrix in kept} == {0}
+    np.testing.assert_array_equal(state[0], weights)
+
+
 def test_every_batch_gets_a_fresh_mask_at_the_dropout_rate():
     gradient, active = backpropagation(), np.ones((100, 200), bool)
     first, second = (gradient._gate(active.copy(), 0.3) for _ in range(2))
