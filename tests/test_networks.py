@@ -206,6 +206,25 @@ def test_a_refit_trains_no_epoch_beyond_the_one_it_keeps(spark, monkeypatch, rul
     np.testing.assert_array_equal(np.concatenate(weights), plain.state[0])
 
 
+def test_a_large_table_trains_only_the_epochs_that_are_logged(spark, monkeypatch):
+    monkeypatch.setattr("foldwise.learning.training_set.BLOCK_ROWS", 500)
+    monkeypatch.setattr(network, "BLOCKS_PER_AVERAGE", 1)
+    fits = [NetworkFit(NetworkSettings((16,), (0.0,), rate, 64)) for rate in (0.01, 1e-30)]
+    trained = []
+    with interaction(spark, 1000) as data:
+        [patient] = train_networks(data, fits[:1], StoppingRule(max_epochs=3))
+
+        def counted(kernels, shards, reduce_each=data.blocks.reduce_each):
+            sums = reduce_each(kernels, shards=shards)
+            trained.extend(slot for slot, name in sums if name == "state" and not shards.start)
+            return sums
+
+        monkeypatch.setattr(data.blocks, "reduce_each", counted)
+        learning, stuck = train_networks(data, fits, StoppingRule(patience=1, max_epochs=3))
+    assert learning.epochs == patient.epochs and trained.count(0) == 3
+    assert trained.count(1) == len(stuck.epochs) == 2
+
+
 def test_training_figures_cover_every_training_row(spark):
     standing_still = NetworkFit(NetworkSettings((16,), (0.0,), 1e-12, 64))
     with interaction(spark, 3000) as data:
