@@ -161,6 +161,14 @@ def test_a_large_run_is_split_however_small_its_share(spark, modest_run_dir, mon
     assert 0 < largest_shuffle_read(spark, group) < 2400
 
 
+def test_the_leaderboard_ranks_no_superseded_run(spark, many_runs_dir):
+    spark.sparkContext.setJobGroup(group := "superseded runs", "many runs")
+    [leader] = evaluation.model_leaderboard(spark, many_runs_dir).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert (leader.run_id, leader.n, leader.place) == (100, 118, 1)
+    assert 0 < largest_shuffle_read(spark, group) < 1000
+
+
 def test_spark_runs_a_task_per_block_and_kernel(spark):
     rows = spark.range(300).selectExpr("id", "id AS x", "id % 2 AS y")
     with TrainingSet.standardize(rows, "id", ["x"], "y").pack(block_rows=100) as blocks:
