@@ -106,13 +106,14 @@ def site_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place all models by the accuracy of their latest evaluated run.
 
-    Those runs are found first, so that the scores of superseded ones are never shuffled or sorted.
+    Those runs are found first, so that the scores of superseded ones are never ranked.
     """
     stored, runs = _stored(spark, data_dir), read_table(spark, data_dir, "runs")
     evaluated = usable_predictions(stored).select("run_id").distinct()
     latest = materialize(latest_per_model(runs.join(evaluated, "run_id", "left_semi")))
     current = stored.join(broadcast_if_small(latest.select("run_id")), "run_id", "left_semi")
-    results = evaluation.metrics(rank_scores(current))
+    # Spark splits a large run in a shuffled join only if no grouping by run follows it directly.
+    results = evaluation.metrics(rank_scores(materialize(current.drop("scored_at"))))
     board = results.join(latest, "run_id").select("model_name", "run_id", "n", *METRICS)
     return evaluation.with_places(board, "accuracy")
 
