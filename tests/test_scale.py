@@ -8,13 +8,16 @@ from pyspark import TaskContext
 from foldwise.learning.training_set import TrainingSet
 from foldwise.operators.joins import broadcast_if_small
 from foldwise.plans import evaluation, exploration, preprocessing, records, scoring
+from foldwise.runs import rank_scores
 from foldwise.runtime import (
     BROADCAST_BYTES_SETTING,
     ROWS_PER_TASK_SETTING,
     new_folder,
     shared_folder,
 )
-from tests.support import executed_plan, settings
+from foldwise.sources.tracking import CONFUSION_MATRICES, ROC_CURVES, store_artifacts
+from foldwise.sources.workspace import Workspace
+from tests.support import assert_same_rows, executed_plan, frame, settings
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
@@ -161,6 +164,31 @@ def test_a_large_run_is_split_however_small_its_share(spark, modest_run_dir, mon
     assert 0 < largest_shuffle_read(spark, group) < 2400
 
 
+@pytest.mark.parametrize("known_only", [True, False])
+def test_a_long_curve_is_split_when_runs_are_too_many_to_broadcast(spark, tmp_path, known_only):
+    predictions = spark.range(0, 12_000, 1, 2).selectExpr(
+        *("IF(id % 2 = 0, 0, id % 51) run_id", "id exam_id", "0 fold", "int(id % 5 < 2) risk"),
+        *("pmod(hash(id), 1000003) / 1000003 score", "double(NULL) margin"),
+    )
+    scores = rank_scores(predictions, for_curves=True).materialized()
+    runs = spark.range(50).selectExpr("id run_id", "string(id % 2) model_name")
+    few, many = Workspace(spark, tmp_path / "few"), Workspace(spark, tmp_path / "many")
+    store_artifacts(few, scores, runs, "first", known_only)
+    limits = {
+        ROWS_PER_TASK_SETTING: 500,
+        BROADCAST_BYTES_SETTING: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    spark.sparkContext.setJobGroup(group := f"long curve {known_only}", "many runs")
+    with settings(spark, limits):
+        store_artifacts(many, scores, runs, "first", known_only)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < largest_shuffle_read(spark, group) < 1000
+    for name in (CONFUSION_MATRICES, ROC_CURVES):
+        assert_same_rows(many.read(name), frame(few.read(name)))
+        assert many.read(name).filter("run_id = 50").isEmpty() == known_only
+
+
 def test_the_leaderboard_ranks_no_superseded_run(spark, many_runs_dir):
     spark.sparkContext.setJobGroup(group := "superseded runs", "many runs")
     [leader] = evaluation.model_leaderboard(spark, many_runs_dir).collect()
